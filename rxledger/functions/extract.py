@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger import vocab
@@ -85,24 +85,21 @@ def organ_system(name: Column | str, rules=vocab.ORGAN_SYSTEM_KEYWORDS) -> Colum
     return out
 
 
-def organ_list(names: Column | str, sep: str = ";", rules=vocab.ORGAN_SYSTEM_KEYWORDS) -> Column:
-    """Organ systems of the names in a ``sep``-joined list, in list order; names
-    without an organ are left out. Project this into its own column before
-    voting so the keyword chain runs once per name."""
-    parts = F.split(_col(names), re.escape(sep))
-    return F.filter(F.transform(parts, lambda n: organ_system(n, rules)), lambda o: o.isNotNull())
-
-
-def vote_first_seen(organs: Column | str) -> Column:
-    """Most frequent value of an array; ties go to the value seen first. Null
-    for an empty or null array."""
-    organs = _col(organs)
-    votes = F.transform(
-        F.array_distinct(organs),
-        lambda o: F.struct(
-            (-F.size(F.filter(organs, lambda x: x == o))).alias("neg_count"),
-            F.array_position(organs, o).alias("first_seen"),
-            o.alias("organ"),
-        ),
+def primary_organ_by_group(names: DataFrame, key: str, names_col: str, sep: str = ";",
+                           rules=vocab.ORGAN_SYSTEM_KEYWORDS) -> DataFrame:
+    """Most frequent organ system among the names of each row's ``sep``-joined
+    list, one vote per listed name; ties go to the organ seen first.
+
+    The lists are exploded to one row per listed name so that the keyword rules
+    run in generated code; the votes are then counted per (key, organ). Both
+    aggregations keep the partitioning on ``key``, so no further shuffle is
+    needed when ``names`` is already partitioned by it.
+    """
+    parts = names.select(key, F.posexplode(F.split(F.col(names_col), re.escape(sep))).alias("_pos", "_name"))
+    organs = parts.select(key, "_pos", organ_system("_name", rules).alias("_organ")).filter(
+        F.col("_organ").isNotNull()
+    )
+    votes = organs.groupBy(key, "_organ").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    return votes.groupBy(key).agg(
+        F.min_by("_organ", F.struct(-F.col("_n"), F.col("_first"))).alias("primary_toxic_organ_system")
     )
-    return F.when(F.size(organs) > 0, F.array_min(votes)["organ"])

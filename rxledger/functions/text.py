@@ -30,19 +30,21 @@ def strip_ws(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
+# A private-use character marks word starts that are not preceded by a space.
+_WORD_MARK = "\ue000"
+
+
 def title_case(c: Column | str) -> Column:
     """Title-case: each maximal run of letters gets an upper-case first letter
     and a lower-case rest; everything else is kept (``5-fluorouracil`` gives
-    ``5-Fluorouracil``, ``n/a`` gives ``N/A``)."""
-    pieces = F.regexp_extract_all(_col(c), F.lit(r"\p{L}+|\P{L}+"), 0)
-    fixed = F.transform(
-        pieces,
-        lambda p: F.when(
-            p.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-        ).otherwise(p),
-    )
-    return F.array_join(fixed, "")
+    ``5-Fluorouracil``, ``n/a`` gives ``N/A``).
+
+    ``initcap`` only starts words after spaces, so a marker and a space are
+    inserted wherever a letter follows a non-letter, and removed afterwards.
+    Everything stays in generated code; no per-row lambdas.
+    """
+    marked = F.regexp_replace(_col(c), r"(\P{L})(?=\p{L})", "$1" + _WORD_MARK + " ")
+    return F.replace(F.initcap(marked), F.lit(_WORD_MARK + " "), F.lit(""))
 
 
 def plain_number(c: Column | str) -> Column:
@@ -96,7 +98,3 @@ def shortest_decimal(x: Column) -> Column:
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
     return F.when(mant == "", s).when(exp.between(0, 15), big).when(exp.between(-4, -1), small).otherwise(s)
 
-
-def join_distinct_sorted(entries: Column, sep: str) -> Column:
-    """Join the ``value`` fields of an array of ``struct(ord, value)`` in ``ord`` order."""
-    return F.array_join(F.transform(F.array_sort(entries), lambda e: e["value"]), sep)

@@ -56,7 +56,12 @@ def coverage_source(column: str) -> str:
 
 def _as_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampType):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        whole = F.unix_micros(c) % 1_000_000 == 0
+        return F.when(whole, F.date_format(c, "yyyy-MM-dd HH:mm:ss")).otherwise(
+            F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        )
+    if isinstance(dtype, T.BooleanType):
+        return F.when(c, F.lit("true")).when(~c, F.lit("false"))
     return c.cast("string")
 
 

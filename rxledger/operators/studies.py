@@ -129,19 +129,21 @@ def study_dosage(disposition: DataFrame) -> DataFrame:
     return parse_dose_text(texts.join(arms, "study_id", "full"), "intervention_descriptions")
 
 
-def publication_rows(relations: DataFrame) -> DataFrame:
-    """Relations rows that link publications. When no row of the whole table is
-    a publication link, every row counts as one. The table-wide test is a
-    scalar subquery, evaluated once."""
+def publication_rows(relations: DataFrame, whole_table: DataFrame | None = None) -> DataFrame:
+    """Relations rows that link publications. When no row of the whole table
+    (``whole_table``, by default ``relations`` itself) is a publication link,
+    every row counts as one. The table-wide test is a scalar subquery,
+    evaluated once."""
     hit = clean.is_publication("relation_type")
-    any_hit = relations.select(F.coalesce(F.bool_or(hit), F.lit(False))).scalar()
+    scope = relations if whole_table is None else whole_table
+    any_hit = scope.select(F.coalesce(F.bool_or(hit), F.lit(False))).scalar()
     return relations.filter(hit | ~any_hit)
 
 
-def study_publications(relations: DataFrame) -> DataFrame:
+def study_publications(relations: DataFrame, whole_table: DataFrame | None = None) -> DataFrame:
     """First non-null publication id per study, in row order."""
     return (
-        publication_rows(relations)
+        publication_rows(relations, whole_table)
         .filter(F.col("study_id").isNotNull())
         .groupBy("study_id")
         .agg(first_non_null("related_id").alias("pmid_or_doi"))

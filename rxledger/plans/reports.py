@@ -14,7 +14,7 @@ from rxledger.operators import drugs as dr
 from rxledger.operators import quality as qa
 from rxledger.operators import studies as st
 from rxledger.plans import drug_table, trials
-from rxledger.session import output_path
+from rxledger.session import output_path, utc_session
 from rxledger.sources.sinks import write_csv, write_json_lines, write_parquet
 from rxledger.sources.tables import ALL_TABLES, REGISTRY_TABLES, load_tables, read_table
 
@@ -33,7 +33,8 @@ def ingest_profile_tables(
     profiles = []
     for name, df in tables.items():
         write_parquet(df, f"{base}/{name}")
-        profiles.append(qa.profile_table(spark.read.parquet(f"{base}/{name}"), name))
+        with utc_session(spark):
+            profiles.append(qa.profile_table(spark.read.parquet(f"{base}/{name}"), name))
     profile = profiles[0]
     for p in profiles[1:]:
         profile = profile.unionByName(p)

@@ -125,12 +125,8 @@ def study_top_events(spark: SparkSession, root: str) -> DataFrame:
 def primary_organ_system(spark: SparkSession, root: str) -> DataFrame:
     """Each study's most frequent organ system among its first 30 distinct event names."""
     names = ae.study_event_names(_event_rows(spark, root))
-    organs = names.withColumn("_organs", extract.organ_list("adverse_event_names"))
-    return organs.select(
-        "study_id",
-        "adverse_event_names",
-        extract.vote_first_seen("_organs").alias("primary_toxic_organ_system"),
-    )
+    organs = extract.primary_organ_by_group(names, "study_id", "adverse_event_names")
+    return names.join(organs, "study_id", "left").select("study_id", "adverse_event_names", "primary_toxic_organ_system")
 
 
 # ----------------------------------------------------- interventions, relations

@@ -38,8 +38,8 @@ def study_attributes(studies: DataFrame) -> DataFrame:
 def study_toxicity(events: DataFrame) -> DataFrame:
     """Event profile per study plus its primary organ system."""
     profile = ae.study_event_profile(events)
-    with_organs = profile.withColumn("_organs", extract.organ_list("adverse_event_names"))
-    return with_organs.withColumn("primary_toxic_organ_system", extract.vote_first_seen("_organs")).drop("_organs")
+    organs = extract.primary_organ_by_group(profile, "study_id", "adverse_event_names")
+    return profile.join(organs, "study_id", "left")
 
 
 def flatten_trials(tables: dict[str, DataFrame]) -> DataFrame:
@@ -72,16 +72,20 @@ def finish_trial_columns(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
-def enrich_trials(tables: dict[str, DataFrame]) -> DataFrame:
+def enrich_trials(tables: dict[str, DataFrame], whole_relations: DataFrame | None = None) -> DataFrame:
     """The cleaned drug-trial table: one row per drugs row with a usable drug
     name, carrying identity, trial, cohort, dosage, event, toxicity and source
-    fields, plus the empty literature placeholders."""
+    fields, plus the empty literature placeholders.
+
+    ``whole_relations`` is the full relations table when ``tables`` holds only
+    part of it; the publication fallback is decided over the full table.
+    """
     drugs = dr.clean_drug_identity(tables["drugs"])
     joined = (
         drugs.join(study_attributes(tables["studies"]), "study_id", "left")
         .join(st.study_conditions(tables["conditions"]), "study_id", "left")
         .join(st.study_dosage(tables["disposition"]), "study_id", "left")
-        .join(st.study_publications(tables["relations"]), "study_id", "left")
+        .join(st.study_publications(tables["relations"], whole_relations), "study_id", "left")
         .join(study_toxicity(tables["adverse_events"]), "study_id", "left")
     )
     return dr.add_placeholders(finish_trial_columns(joined))

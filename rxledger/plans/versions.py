@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators import versions as ver
-from rxledger.session import output_path
+from rxledger.session import output_path, output_path_for
 from rxledger.sources.sinks import write_parquet
 from rxledger.sources.tables import read_table
 
@@ -14,7 +14,7 @@ def study_current_state(spark: SparkSession, root: str, table: str | None = None
     """Upsert every studies row into the current-state table keyed by study id
     and return the resulting state. Re-running on the same input leaves the
     state unchanged."""
-    target = table or output_path(spark, "study_current_state")
+    target = table or output_path_for(spark, "study_current_state", root)
     ver.upsert_latest(spark, read_table(spark, root, "studies"), target)
     return ver.read_latest(spark, target)
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +63,27 @@ def output_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
+
+
+def source_key(root: str) -> str:
+    """Short stable name for an input folder, so that default outputs of
+    different inputs never mix."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
+def output_path_for(spark: SparkSession, name: str, root: str) -> str:
+    """Default output folder of job ``name`` run over the tables in ``root``."""
+    return output_path(spark, name, source_key(root))
+
+
+@contextmanager
+def utc_session(spark: SparkSession) -> Iterator[SparkSession]:
+    """Resolve time-zone-aware expressions (month boundaries, timestamp text)
+    in UTC while building a plan, then restore the caller's setting."""
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "UTC")
+    try:
+        yield spark
+    finally:
+        spark.conf.set(key, before)
