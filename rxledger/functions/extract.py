@@ -73,9 +73,18 @@ def dose_summary(amount: Column, unit: Column, route: Column, frequency: Column)
     return F.nullif(F.concat_ws(", ", dose, route, frequency), F.lit(""))
 
 
-def organ_system(name: Column | str, rules=vocab.ORGAN_SYSTEM_KEYWORDS) -> Column:
-    """First organ system with a keyword occurring in the lower-cased, stripped name."""
-    text = strip_ws(F.lower(_col(name)))
+def organ_text(name: Column | str) -> Column:
+    """The text the organ keywords are matched against: lower-cased and stripped."""
+    return strip_ws(F.lower(_col(name)))
+
+
+def organ_of_text(text: Column | str, rules=vocab.ORGAN_SYSTEM_KEYWORDS) -> Column:
+    """First organ system with a keyword occurring in ``text`` (see ``organ_text``).
+
+    Give ``text`` its own projected column: the keyword chain references it
+    once per keyword, and a projected column is read, not recomputed.
+    """
+    text = _col(text)
     out = None
     for organ, keywords in rules:
         cond = F.lit(False)
@@ -85,6 +94,16 @@ def organ_system(name: Column | str, rules=vocab.ORGAN_SYSTEM_KEYWORDS) -> Colum
     return out
 
 
+def with_organ_system(df: DataFrame, name_col: str, out_col: str = "organ_system",
+                      rules=vocab.ORGAN_SYSTEM_KEYWORDS) -> DataFrame:
+    """Add the organ system of ``name_col``, normalising the name once."""
+    return (
+        df.withColumn("_organ_text", organ_text(name_col))
+        .withColumn(out_col, organ_of_text("_organ_text", rules))
+        .drop("_organ_text")
+    )
+
+
 def primary_organ_by_group(names: DataFrame, key: str, names_col: str, sep: str = ";",
                            rules=vocab.ORGAN_SYSTEM_KEYWORDS) -> DataFrame:
     """Most frequent organ system among the names of each row's ``sep``-joined
@@ -96,9 +115,7 @@ def primary_organ_by_group(names: DataFrame, key: str, names_col: str, sep: str
     needed when ``names`` is already partitioned by it.
     """
     parts = names.select(key, F.posexplode(F.split(F.col(names_col), re.escape(sep))).alias("_pos", "_name"))
-    organs = parts.select(key, "_pos", organ_system("_name", rules).alias("_organ")).filter(
-        F.col("_organ").isNotNull()
-    )
+    organs = with_organ_system(parts, "_name", "_organ", rules).filter(F.col("_organ").isNotNull())
     votes = organs.groupBy(key, "_organ").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     return votes.groupBy(key).agg(
         F.min_by("_organ", F.struct(-F.col("_n"), F.col("_first"))).alias("primary_toxic_organ_system")

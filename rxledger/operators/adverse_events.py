@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger import vocab
-from rxledger.functions import clean
+from rxledger.functions import clean, extract
 from rxledger.functions.text import lenient_number
+from rxledger.session import stage_table
 
 
 def _dtype(df: DataFrame, name: str) -> str:
@@ -102,21 +103,53 @@ def study_top_events(rows: DataFrame, cap: int = vocab.STUDY_TOP_EVENT_CAP) -> D
     )
 
 
-def study_event_profile(events: DataFrame) -> DataFrame:
+# Row-level event facts that the per-study summaries read.
+EVENT_FACTS = ("study_id", "_ord", "ae_name_clean", "frequency_pct", "severity_grade", "is_serious")
+
+
+def checkpointed_event_rows(events: DataFrame) -> DataFrame:
+    """Row-level event facts, computed once and written as a stage table in the
+    shared checkpoint folder. The per-study summaries read the event rows
+    several times (names, grades, top frequencies); reading the stage table
+    avoids cleaning every row again for each of them and cuts the lineage."""
+    return stage_table(event_rows(spread(events)).select(*EVENT_FACTS))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer
+    partitions than that (a table stored in a few large row groups), so the
+    per-row text rules run on every core. A table already split into many
+    partitions is left as it is, with no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def study_event_profile(events: DataFrame, with_organ: bool = False, rows: DataFrame | None = None) -> DataFrame:
     """Names, distinct count, top frequencies, grade histogram, serious count and
-    high-grade flag for every study with events."""
-    rows = event_rows(events)
+    high-grade flag for every study with events; with ``with_organ``, also the
+    primary organ system voted from the listed names. ``rows`` may hold the
+    event facts already computed (see ``checkpointed_event_rows``).
+
+    The organ vote reads the same names table the profile joins, so Spark
+    computes the names once and reuses its shuffle output for both.
+    """
+    rows = event_rows(events) if rows is None else rows
     stats = study_grade_stats(rows)
-    return (
-        stats.join(study_event_names(rows), "study_id", "left")
-        .join(study_top_events(rows), "study_id", "left")
-        .select(
-            "study_id",
-            "adverse_event_names",
-            "ae_count",
-            "ae_frequency_data",
-            "severity_grades",
-            "serious_ae_count",
-            "has_high_grade",
-        )
-    )
+    names = study_event_names(rows)
+    out = stats.join(names, "study_id", "left").join(study_top_events(rows), "study_id", "left")
+    cols = [
+        "study_id",
+        "adverse_event_names",
+        "ae_count",
+        "ae_frequency_data",
+        "severity_grades",
+        "serious_ae_count",
+        "has_high_grade",
+    ]
+    if with_organ:
+        organs = extract.primary_organ_by_group(names, "study_id", "adverse_event_names")
+        out = out.join(organs, "study_id", "left")
+        cols.append("primary_toxic_organ_system")
+    return out.select(*cols)

@@ -20,7 +20,7 @@ from rxledger.operators import drugs as dr
 from rxledger.operators import quality as qa
 from rxledger.operators import studies as st
 from rxledger.plans import trials
-from rxledger.session import output_path
+from rxledger.session import output_path, stage_table
 from rxledger.sources.sinks import write_csv, write_parquet
 from rxledger.sources.tables import load_tables, read_table
 
@@ -75,7 +75,9 @@ def drug_dose_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enriched_trials(spark: SparkSession, root: str) -> DataFrame:
-    return trials.enrich_trials(load_tables(spark, root))
+    """The enriched drug-trial table, written once as a stage table: the
+    roll-up reads it in two branches (scalar columns and list columns)."""
+    return stage_table(trials.enrich_trials(load_tables(spark, root)))
 
 
 def drug_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +136,7 @@ def run_gold(
     paths = {s: f"{base}/{s}" for s in STAGES}
     first = STAGES.index(start_at)
     if first <= 0:
-        write_parquet(enriched_trials(spark, root), paths["drug_trials"])
+        write_parquet(trials.enrich_trials(load_tables(spark, root)), paths["drug_trials"])
     if first <= 1:
         write_parquet(dr.drug_rollup(spark.read.parquet(paths["drug_trials"])), paths["drug_table"])
     if first <= 2:

@@ -118,10 +118,10 @@ def event_organ_classifier(spark: SparkSession, root: str) -> DataFrame:
     (character trigrams and words)."""
     rows = ae.event_rows(read_table(spark, root, "adverse_events")).filter(F.col("ae_name_clean").isNotNull())
     names = rows.groupBy(F.col("ae_name_clean").alias("event_name")).agg(F.count(F.lit(1)).alias("event_rows"))
-    names = names.select(
+    names = extract.with_organ_system(names, "event_name", "rule_organ").select(
         "event_name",
         "event_rows",
-        extract.organ_system("event_name").alias("rule_organ"),
+        "rule_organ",
         F.concat(F.lit(" "), F.lower("event_name"), F.lit(" ")).alias("_chars"),
     )
     train = names.filter(F.col("rule_organ").isNotNull())

@@ -83,8 +83,8 @@ def serious_flag(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_organ_system(spark: SparkSession, root: str) -> DataFrame:
     """Organ system of every adverse event row from keyword rules on its cleaned name."""
-    rows = _event_rows(spark, root)
-    return rows.select("_ord", "study_id", "ae_name_clean", extract.organ_system("ae_name_clean").alias("organ_system"))
+    rows = _event_rows(spark, root).select("_ord", "study_id", "ae_name_clean")
+    return extract.with_organ_system(rows, "ae_name_clean")
 
 
 def _event_study_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +239,8 @@ def clean_trial_info(spark: SparkSession, root: str) -> DataFrame:
 def study_event_profile(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned drug rows with the six-column event profile of their study."""
     drugs = dr.clean_drug_identity(read_table(spark, root, "drugs")).select("_ord", "study_id", "drug_name")
-    profile = ae.study_event_profile(read_table(spark, root, "adverse_events"))
+    events = read_table(spark, root, "adverse_events")
+    profile = ae.study_event_profile(events, rows=ae.checkpointed_event_rows(events))
     return drugs.join(profile, "study_id", "left")
 
 

@@ -36,10 +36,9 @@ def study_attributes(studies: DataFrame) -> DataFrame:
 
 
 def study_toxicity(events: DataFrame) -> DataFrame:
-    """Event profile per study plus its primary organ system."""
-    profile = ae.study_event_profile(events)
-    organs = extract.primary_organ_by_group(profile, "study_id", "adverse_event_names")
-    return profile.join(organs, "study_id", "left")
+    """Event profile per study plus its primary organ system, from event facts
+    computed once."""
+    return ae.study_event_profile(events, with_organ=True, rows=ae.checkpointed_event_rows(events))
 
 
 def flatten_trials(tables: dict[str, DataFrame]) -> DataFrame:

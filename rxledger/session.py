@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.rxledger.output.dir"
 
@@ -87,3 +88,14 @@ def utc_session(spark: SparkSession) -> Iterator[SparkSession]:
         yield spark
     finally:
         spark.conf.set(key, before)
+
+
+def stage_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared checkpoint
+    folder and return the table read back. This cuts the lineage like
+    ``checkpoint()``, but the columnar files are faster to read than
+    checkpointed rows and can be pruned by column."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/rxledger-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

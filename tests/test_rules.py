@@ -122,7 +122,8 @@ def test_age_range(spark):
 
 def test_organ_system_and_vote(spark):
     names = ["Abdominal Pain", "Back Pain", "Chest Pain", "Adrenal Insufficiency", "Fall"]
-    assert _one_col(spark, names, extract.organ_system) == [
+    named = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, n string")
+    assert [r.organ_system for r in extract.with_organ_system(named, "n").orderBy("i").collect()] == [
         "Gastrointestinal", "Musculoskeletal", "General/Constitutional", "Renal/Urinary", None,
     ]
     lists = spark.createDataFrame(
