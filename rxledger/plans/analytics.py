@@ -118,7 +118,7 @@ def condition_drug_trials(spark: SparkSession, root: str) -> DataFrame:
 
 def drug_max_phase(spark: SparkSession, root: str) -> DataFrame:
     """Highest development phase each drug reached and how many of its studies have an ordered phase."""
-    first = st.first_study_rows(read_table(spark, root, "studies"))
+    first = st.first_study_rows(read_table(spark, root, "studies"), ("phase",))
     phases = first.select("study_id", clean.phase_rank(clean.normalize_phase("phase")).alias("_rank"))
     drugs = dr.clean_drug_identity(read_table(spark, root, "drugs")).select("study_id", "drug_name")
     joined = drugs.join(phases, "study_id", "left")
@@ -132,7 +132,7 @@ def drug_max_phase(spark: SparkSession, root: str) -> DataFrame:
 
 def registry_phase_summary(spark: SparkSession, root: str) -> DataFrame:
     """Studies and participants per registry and normalised phase."""
-    first = st.first_study_rows(read_table(spark, root, "studies"))
+    first = st.first_study_rows(read_table(spark, root, "studies"), ("phase", "enrollment"))
     rows = first.select(
         clean.registry_label("study_id").alias("study_source"),
         clean.normalize_phase("phase").alias("trial_phase"),
@@ -146,7 +146,7 @@ def registry_phase_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def start_year_trend(spark: SparkSession, root: str) -> DataFrame:
     """Studies started per year and type, with how many were terminated or withdrawn."""
-    first = st.first_study_rows(read_table(spark, root, "studies"))
+    first = st.first_study_rows(read_table(spark, root, "studies"), ("start_year", "study_type", "status"))
     return first.groupBy("start_year", "study_type").agg(
         F.count(F.lit(1)).alias("num_studies"),
         F.count_if(F.col("status").isin(*vocab.STOPPED_STATUSES)).alias("num_stopped"),

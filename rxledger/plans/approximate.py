@@ -41,7 +41,7 @@ def approx_distinct_studies_per_condition(spark: SparkSession, root: str) -> Dat
 
 def approx_enrollment_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of study enrollment per normalised phase."""
-    first = st.first_study_rows(read_table(spark, root, "studies"))
+    first = st.first_study_rows(read_table(spark, root, "studies"), ("phase", "enrollment"))
     rows = first.select(
         clean.normalize_phase("phase").alias("trial_phase"), st.sample_size_of(first).alias("sample_size")
     ).filter(F.col("sample_size").isNotNull())

@@ -174,7 +174,7 @@ def event_name_distribution(spark: SparkSession, root: str, k: int = 15) -> Data
 
 def enrollment_summary(spark: SparkSession, root: str) -> DataFrame:
     """Study count, known sizes, exact median and maximum enrollment, outliers."""
-    first = st.first_study_rows(read_table(spark, root, "studies"))
+    first = st.first_study_rows(read_table(spark, root, "studies"), ("enrollment",))
     sizes = first.select(st.sample_size_of(first).alias("s"))
     return sizes.agg(
         F.count(F.lit(1)).alias("num_studies"),

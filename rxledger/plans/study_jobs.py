@@ -50,7 +50,7 @@ def study_registry(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_patient_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Age range, normalised sex and numeric sample size of every study."""
-    first = st.first_study_rows(read_table(spark, root, "studies"))
+    first = st.first_study_rows(read_table(spark, root, "studies"), ("minimum_age", "maximum_age", "gender", "enrollment"))
     return st.study_cohort(first)
 
 
@@ -224,7 +224,7 @@ def clean_drug_identity(spark: SparkSession, root: str, out: str | None = None)
 def clean_trial_info(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned drug rows with NCT id, registry, normalised phase and display status."""
     drugs = dr.clean_drug_identity(read_table(spark, root, "drugs"))
-    info = st.study_trial_info(st.first_study_rows(read_table(spark, root, "studies")))
+    info = st.study_trial_info(st.first_study_rows(read_table(spark, root, "studies"), ("phase", "status")))
     return drugs.join(info, "study_id", "left").select(
         "_ord",
         "study_id",

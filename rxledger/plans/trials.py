@@ -24,7 +24,7 @@ from rxledger.operators import studies as st
 
 def study_attributes(studies: DataFrame) -> DataFrame:
     """Cleaned attributes of each study from its first studies row."""
-    first = st.first_study_rows(studies)
+    first = st.first_study_rows(studies, ("phase", "status", "minimum_age", "maximum_age", "gender", "enrollment"))
     return first.select(
         "study_id",
         clean.normalize_phase("phase").alias("trial_phase"),
