@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions.text import strip_ws
-from rxledger.session import output_path_for
+from rxledger.session import output_path_for, utc_session
 from rxledger.streaming.sources import stream_table
 
 EVENT_COLUMNS = (
@@ -49,7 +49,14 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str) -> None:
-    """Validate, de-duplicate and append one micro-batch."""
+    """Validate, de-duplicate and append one micro-batch.
+
+    A repeat has the same ``posted_at`` as the row it repeats, so only history
+    rows of the posting months present in the batch can match. Every batch's
+    output is sorted by posting month, so the month filter is pushed into the
+    Parquet scan and skips the row groups of all other months: the cost of a
+    batch grows with the months it touches rather than with the whole history.
+    """
     spark = batch.sparkSession
     checked = batch.withColumn("_reason", bad_row_reason(batch))
     content = [c for c in EVENT_COLUMNS if c != "_ord"]
@@ -59,12 +66,29 @@ def ingest_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str)
         .write.mode("overwrite")
         .parquet(f"{quarantine}/batch={batch_id}")
     )
-    good = checked.filter(F.col("_reason").isNull()).groupBy(*content).agg(F.min("_ord").alias("_ord"))
+    good = (
+        checked.filter(F.col("_reason").isNull())
+        .groupBy(*content)
+        .agg(F.min("_ord").alias("_ord"))
+        .withColumn("posted_month", F.to_date(F.date_trunc("month", "posted_at")))
+    )
     if _path_exists(spark, target):
-        earlier = spark.read.parquet(target).filter(F.col("batch") < batch_id).select(*content)
+        # One entry per month touched by the batch: a short list.
+        months = [r[0] for r in good.select("posted_month").distinct().collect()]
+        in_months = F.col("posted_month").isin([m for m in months if m is not None])
+        if None in months:
+            in_months = in_months | F.col("posted_month").isNull()
+        earlier = spark.read.parquet(target).filter(in_months & (F.col("batch") < batch_id)).select(*content)
         same = reduce(lambda a, b: a & b, [good[c].eqNullSafe(earlier[c]) for c in content])
         good = good.join(earlier, same, "left_anti")
-    good.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+    # Each batch owns its folder; overwriting it makes a replayed batch replace
+    # its own earlier output instead of adding to it.
+    (
+        good.select(*EVENT_COLUMNS, "posted_month")
+        .sortWithinPartitions("posted_month")
+        .write.mode("overwrite")
+        .parquet(f"{target}/batch={batch_id}")
+    )
 
 
 def run_event_ingest(
@@ -77,14 +101,15 @@ def run_event_ingest(
 ) -> None:
     """Process every event shard available now, then stop. Re-running with the
     same checkpoint continues after the last committed batch."""
-    events = stream_table(spark, root, "adverse_events", max_files_per_trigger).select(*EVENT_COLUMNS)
-    query = (
-        events.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, target, quarantine))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with utc_session(spark):
+        events = stream_table(spark, root, "adverse_events", max_files_per_trigger).select(*EVENT_COLUMNS)
+        query = (
+            events.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, target, quarantine))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
