@@ -7,7 +7,7 @@ with ``inline``, so a wide table is scanned once, not once per column.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -147,7 +147,8 @@ def validate_gold(gold: DataFrame, order: Sequence[Column] | None = None) -> tup
 
     Returns the repaired table (first row kept per drug name in ``order``, rows
     without a name dropped) and a one-row issue summary: duplicate names, null
-    names and drugs whose total participants exceed one million.
+    names, drugs whose total participants exceed one million, the median and
+    largest trial counts, and the lowest completeness score kept.
     """
     order = order or [
         F.col("completeness_score").desc() if "completeness_score" in gold.columns else F.lit(0),
@@ -164,6 +165,11 @@ def validate_gold(gold: DataFrame, order: Sequence[Column] | None = None) -> tup
             "enrollment_outliers"
         ),
         F.count(F.lit(1)).alias("rows_checked"),
+        F.median("num_trials").alias("median_trials"),
+        F.max("num_trials").alias("max_trials"),
+        (F.min("completeness_score") if "completeness_score" in gold.columns else F.lit(None).cast("int")).alias(
+            "lowest_score"
+        ),
     )
     return repaired, issues
 
@@ -279,6 +285,3 @@ def stage_metrics(name: str, df: DataFrame, filled: Sequence[str] = (), true_cou
         ).alias("measures"),
     )
 
-
-def literal_map(mapping: Mapping[str, str]) -> Column:
-    return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])

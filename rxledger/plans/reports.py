@@ -14,9 +14,9 @@ from rxledger.operators import drugs as dr
 from rxledger.operators import quality as qa
 from rxledger.operators import studies as st
 from rxledger.plans import drug_table, trials
-from rxledger.session import output_path, utc_session
+from rxledger.session import output_path, stage_table, utc_session
 from rxledger.sources.sinks import write_csv, write_json_lines, write_parquet
-from rxledger.sources.tables import ALL_TABLES, REGISTRY_TABLES, load_tables, read_table
+from rxledger.sources.tables import ALL_TABLES, load_tables, read_table
 
 log = logging.getLogger(__name__)
 
@@ -79,11 +79,15 @@ def toxicity_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_and_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Order gold columns, repair duplicate and null names, count outliers, and
-    export the gold table (Parquet and CSV), the coverage report, the issue
-    summary and a 50-row sample. Returns the issue summary."""
+    """Order gold columns, report missing and extra ones, repair duplicate and
+    null names, count outliers, and export the gold table (Parquet and CSV),
+    the coverage report, the issue summary and a 50-row sample. Returns the
+    issue summary."""
     base = out or output_path(spark, "export")
-    ordered = qa.order_gold_columns(_gold(spark, root), [*dr.GOLD_COLUMNS])
+    # The top drugs are computed once; the repaired table, the issue summary
+    # and the reports all read this stage.
+    ordered = stage_table(qa.order_gold_columns(_gold(spark, root), [*dr.GOLD_COLUMNS]))
+    write_parquet(qa.schema_check(ordered, [*dr.GOLD_COLUMNS]), f"{base}/schema_check")
     gold, issues = qa.validate_gold(ordered, [F.lit(0)])
     write_parquet(gold, f"{base}/gold")
     gold = spark.read.parquet(f"{base}/gold")
