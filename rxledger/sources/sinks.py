@@ -5,14 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+class NotATableError(FileExistsError):
+    """The output folder exists but does not hold a table written by Spark."""
+
+
+def _check_replaceable(df: DataFrame, path: str) -> None:
+    """Only an empty location or an earlier complete Spark output (marked by
+    ``_SUCCESS``) may be replaced; anything else is left alone."""
+    sc = df.sparkSession.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return
+    if fs.getFileStatus(hpath).isDirectory() and (
+        fs.exists(sc._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")) or not fs.listStatus(hpath)
+    ):
+        return
+    raise NotATableError(f"{path} exists and is not an earlier output of a Spark job; not replacing it")
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Overwrite a Parquet table at ``path``."""
+    """Overwrite a Parquet table at ``path`` (an earlier output or nothing)."""
+    _check_replaceable(df, path)
     df.write.mode("overwrite").parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a CSV export with a header. Quotes are escaped by doubling,
     empty strings stay distinguishable from nulls and values are not trimmed."""
+    _check_replaceable(df, path)
     (
         df.write.mode("overwrite")
         .option("header", True)
@@ -27,4 +48,5 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Overwrite a JSON Lines export, one record per row."""
+    _check_replaceable(df, path)
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)

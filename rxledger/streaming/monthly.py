@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rxledger.functions import clean
 from rxledger.functions.text import lenient_number
 from rxledger.session import output_path_for, utc_session
+from rxledger.sources.sinks import write_parquet
 from rxledger.streaming.sources import stream_table
 
 
@@ -29,7 +30,7 @@ def monthly_counts(events: DataFrame) -> DataFrame:
 
 
 def _write_result(batch: DataFrame, batch_id: int, table: str) -> None:
-    batch.write.mode("overwrite").parquet(table)
+    write_parquet(batch, table)
 
 
 def run_monthly_counts(

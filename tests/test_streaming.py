@@ -105,3 +105,23 @@ def test_study_upsert_keeps_newest_version(spark, scratch):
     run_study_upsert(spark, tables, f"{out}/state", f"{out}/ckpt", max_files_per_trigger=1)
     state = {r.study_id: (r.status, r._ord) for r in ver.read_latest(spark, f"{out}/state").collect()}
     assert state == {"s1": ("COMPLETED", 2), "s2": ("TERMINATED", 5)}
+
+
+def test_sinks_refuse_to_replace_foreign_folders(spark, scratch):
+    import os
+
+    import pytest
+
+    from rxledger.sources.sinks import NotATableError, write_parquet
+
+    foreign = os.path.join(scratch, "notes")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "keep.txt"), "w") as fh:
+        fh.write("not a table")
+    with pytest.raises(NotATableError):
+        write_parquet(spark.range(3), foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
+    table = os.path.join(scratch, "table")
+    write_parquet(spark.range(3), table)
+    write_parquet(spark.range(5), table)
+    assert spark.read.parquet(table).count() == 5
