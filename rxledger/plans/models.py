@@ -30,7 +30,7 @@ from rxledger.operators import adverse_events as ae
 from rxledger.operators import versions as ver
 from rxledger.sources.tables import read_table
 
-HASH_FEATURES = 1 << 14
+HASH_FEATURES = 1 << 12
 
 
 def _holdout(ord_col: str = "_ord", every: int = 5) -> F.Column:
@@ -74,7 +74,7 @@ def termination_pipeline() -> Pipeline:
                 + ["f_year_f", "f_log_size_f", "f_size_missing", "f_year_missing", "f_tf"],
                 outputCol="features",
             ),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, elasticNetParam=0.0),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01, elasticNetParam=0.0),
         ]
     )
 
