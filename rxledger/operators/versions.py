@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxledger.sources.sinks import write_parquet
 
 
 def latest_versions(rows: DataFrame, key: str = "study_id") -> DataFrame:
@@ -22,50 +21,106 @@ def latest_versions(rows: DataFrame, key: str = "study_id") -> DataFrame:
     return rows.filter(F.col(key).isNotNull()).groupBy(key).agg(picked.alias("_v")).select(key, *[f"_v.{c}" for c in cols])
 
 
-def latest_table_version(spark: SparkSession, table: str) -> str | None:
-    """Path of the newest complete version folder of a versioned table."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _versions(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
+    """(number, path, complete) of every version folder ``v=N`` under ``table``."""
+    jvm, path, fs = _fs(spark, table)
     if not fs.exists(path):
-        return None
+        return []
     found = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append((int(name[2:]), status.getPath().toString()))
-    return max(found)[1] if found else None
+        if name.startswith("v="):
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            found.append((int(name[2:]), status.getPath().toString(), done))
+    return sorted(found)
+
+
+def latest_table_version(spark: SparkSession, table: str) -> str | None:
+    """Path of the newest complete version folder of a versioned table."""
+    complete = [path for _, path, done in _versions(spark, table) if done]
+    return complete[-1] if complete else None
 
 
 def next_version_path(spark: SparkSession, table: str) -> str:
-    latest = latest_table_version(spark, table)
-    n = int(latest.rsplit("v=", 1)[1]) + 1 if latest else 1
+    """A version folder numbered after every existing one, complete or not, so
+    a write never lands in the folder of an interrupted earlier attempt."""
+    existing = _versions(spark, table)
+    n = existing[-1][0] + 1 if existing else 1
     return f"{table.rstrip('/')}/v={n:08d}"
 
 
-def upsert_latest(spark: SparkSession, updates: DataFrame, table: str, key: str = "study_id") -> str:
-    """Merge ``updates`` into the current-state table at ``table`` by ``key``.
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    current = latest_table_version(spark, table)
+    if current is None:
+        raise FileNotFoundError(f"no complete version under {table}")
+    return spark.read.parquet(current)
+
 
-    The table is a folder of immutable versions (``v=00000001`` …); readers
-    take the newest complete one. The merge unions the newest version with the
-    updates, keeps the latest row per key, and writes the next version. An
-    older row arriving later never replaces a newer one, and merging the same
-    input twice gives the same content.
+# Current-state tables are split into this many buckets by a hash of the key.
+STATE_BUCKETS = 64
+
+
+def _bucket_of(key: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def state_bucket_paths(spark: SparkSession, table: str) -> dict[int, str]:
+    """For every bucket, the folder holding it in the newest complete version
+    that rewrote it."""
+    jvm, _, fs = _fs(spark, table)
+    newest: dict[int, str] = {}
+    for _, path, done in _versions(spark, table):
+        if not done:
+            continue
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("state_bucket="):
+                newest[int(name.split("=", 1)[1])] = status.getPath().toString()
+    return newest
+
+
+def upsert_state(
+    spark: SparkSession, updates: DataFrame, table: str, key: str = "study_id", buckets: int = STATE_BUCKETS
+) -> str | None:
+    """Merge ``updates`` into the current-state table at ``table`` by ``key``,
+    keeping per key the row with the greatest (``last_update``, ``_ord``).
+
+    The state is split into hash buckets of the key. A merge reads and
+    rewrites only the buckets the updates touch, as a new immutable version
+    folder (``v=N/state_bucket=K``); readers take, per bucket, the newest complete
+    version that holds it. An older row arriving later never replaces a newer
+    one, and merging the same input twice gives the same state. Returns the
+    version written, or None when there was nothing to merge.
     """
-    current = latest_table_version(spark, table)
-    merged = updates
-    if current is not None:
-        merged = spark.read.parquet(current).unionByName(updates.select(*spark.read.parquet(current).columns))
+    keyed = updates.filter(F.col(key).isNotNull()).withColumn("state_bucket", _bucket_of(key, buckets))
+    # One entry per touched bucket: at most ``buckets`` values.
+    touched = sorted(r[0] for r in keyed.select("state_bucket").distinct().collect())
+    if not touched:
+        return None
+    current = state_bucket_paths(spark, table)
+    prior = [current[b] for b in touched if b in current]
+    merged = keyed.drop("state_bucket")
+    if prior:
+        before = spark.read.parquet(*prior)
+        merged = before.unionByName(merged.select(*before.columns))
     target = next_version_path(spark, table)
-    write_parquet(latest_versions(merged, key), target)
+    latest = latest_versions(merged, key)
+    latest.withColumn("state_bucket", _bucket_of(key, buckets)).write.partitionBy("state_bucket").parquet(target)
     return target
 
 
-def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    current = latest_table_version(spark, table)
-    if current is None:
-        raise FileNotFoundError(f"no complete version under {table}")
-    return spark.read.parquet(current)
+def read_state(spark: SparkSession, table: str) -> DataFrame:
+    """The current-state table: the newest complete version of every bucket."""
+    paths = list(state_bucket_paths(spark, table).values())
+    if not paths:
+        raise FileNotFoundError(f"no complete state under {table}")
+    return spark.read.parquet(*paths)
 
 
 def status_history(studies: DataFrame) -> DataFrame:

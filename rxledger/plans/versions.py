@@ -15,8 +15,8 @@ def study_current_state(spark: SparkSession, root: str, table: str | None = None
     and return the resulting state. Re-running on the same input leaves the
     state unchanged."""
     target = table or output_path_for(spark, "study_current_state", root)
-    ver.upsert_latest(spark, read_table(spark, root, "studies"), target)
-    return ver.read_latest(spark, target)
+    ver.upsert_state(spark, read_table(spark, root, "studies"), target)
+    return ver.read_state(spark, target)
 
 
 def study_status_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """Streaming upsert of study versions into a current-state table.
 
-Each micro-batch is merged into the newest version of the state table by
-study id, keeping the row with the greatest ``last_update`` (then ``_ord``),
-and written as the next immutable version. The merge is idempotent, so a
-batch replayed after a failure yields the same state.
+Each micro-batch is merged into the state table by study id, keeping the row
+with the greatest ``last_update`` (then ``_ord``). Only the hash buckets of
+the state that the batch touches are read and rewritten, as a new immutable
+version. The merge is idempotent, so a batch replayed after a failure yields
+the same state.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ def run_study_upsert(
     """Merge every study shard available now into ``table``, then stop."""
     studies = stream_table(spark, root, "studies", max_files_per_trigger)
     query = (
-        studies.writeStream.foreachBatch(lambda df, bid: ver.upsert_latest(df.sparkSession, df, table))
+        studies.writeStream.foreachBatch(lambda df, bid: ver.upsert_state(df.sparkSession, df, table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -33,4 +34,4 @@ def stream_study_upsert(spark: SparkSession, root: str, out: str | None = None)
     """Keep the current state of every study from a stream of study versions."""
     base = out or output_path_for(spark, "stream_study_upsert", root)
     run_study_upsert(spark, root, f"{base}/state", f"{base}/_checkpoint")
-    return ver.read_latest(spark, f"{base}/state")
+    return ver.read_state(spark, f"{base}/state")

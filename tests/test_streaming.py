@@ -103,7 +103,7 @@ def test_study_upsert_keeps_newest_version(spark, scratch):
         STUDY_SCHEMA, tables, "studies", 2,
     )
     run_study_upsert(spark, tables, f"{out}/state", f"{out}/ckpt", max_files_per_trigger=1)
-    state = {r.study_id: (r.status, r._ord) for r in ver.read_latest(spark, f"{out}/state").collect()}
+    state = {r.study_id: (r.status, r._ord) for r in ver.read_state(spark, f"{out}/state").collect()}
     assert state == {"s1": ("COMPLETED", 2), "s2": ("TERMINATED", 5)}
 
 
