@@ -169,10 +169,11 @@ def drug_trial_leaderboard(
         )
     )
     order = [F.col("num_trials").desc(), F.col("total_sample_size").desc(), F.col("drug_name").asc()]
-    # A ranking window with a literal bound: Spark keeps the best n rows of
-    # each partition before the single-partition step, so only n rows per
-    # partition ever meet.
-    ranked = per_drug.withColumn("rank", F.row_number().over(Window.orderBy(*order))).filter(F.col("rank") <= n)
+    # The cut comes first as a distributed top-k (each partition keeps its best
+    # n rows, then n rows per partition are merged), so the ranking window only
+    # ever sees n rows.
+    top = per_drug.orderBy(*order).limit(n)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     result = ranked.select("rank", "drug_name", "num_trials", "total_sample_size")
     path = out or output_path(spark, "drug_trial_leaderboard")
     write_parquet(result, path)
