@@ -81,15 +81,14 @@ def organ_text(name: Column | str) -> Column:
 def organ_of_text(text: Column | str, rules=vocab.ORGAN_SYSTEM_KEYWORDS) -> Column:
     """First organ system with a keyword occurring in ``text`` (see ``organ_text``).
 
-    Give ``text`` its own projected column: the keyword chain references it
-    once per keyword, and a projected column is read, not recomputed.
+    Each organ is one pattern that finds any of its keywords as a literal
+    substring, so the rule chain stays small: thirteen tests per name rather
+    than one per keyword, which keeps the generated code compact.
     """
     text = _col(text)
     out = None
     for organ, keywords in rules:
-        cond = F.lit(False)
-        for k in keywords:
-            cond = cond | text.contains(k)
+        cond = text.rlike("|".join(re.escape(k) for k in keywords))
         out = F.when(cond, F.lit(organ)) if out is None else out.when(cond, F.lit(organ))
     return out
 
