@@ -20,7 +20,7 @@ from rxledger.operators import drugs as dr
 from rxledger.operators import quality as qa
 from rxledger.operators import studies as st
 from rxledger.plans import trials
-from rxledger.session import output_path, stage_table
+from rxledger.session import output_path_for, stage_table
 from rxledger.sources.sinks import write_csv, write_parquet
 from rxledger.sources.tables import load_tables, read_table
 
@@ -132,7 +132,7 @@ def run_gold(
     ``start_at`` are read from their earlier output. Returns the stage paths."""
     if start_at not in STAGES:
         raise ValueError(f"start_at must be one of {STAGES}")
-    base = out or output_path(spark, "gold_run")
+    base = out or output_path_for(spark, "gold_run", root)
     paths = {s: f"{base}/{s}" for s in STAGES}
     first = STAGES.index(start_at)
     if first <= 0:
@@ -175,6 +175,6 @@ def drug_trial_leaderboard(
     top = per_drug.orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     result = ranked.select("rank", "drug_name", "num_trials", "total_sample_size")
-    path = out or output_path(spark, "drug_trial_leaderboard")
+    path = out or output_path_for(spark, "drug_trial_leaderboard", root)
     write_parquet(result, path)
     return spark.read.parquet(path)

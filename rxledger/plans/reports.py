@@ -14,7 +14,7 @@ from rxledger.operators import drugs as dr
 from rxledger.operators import quality as qa
 from rxledger.operators import studies as st
 from rxledger.plans import drug_table, trials
-from rxledger.session import output_path, stage_table, utc_session
+from rxledger.session import output_path_for, stage_table, utc_session
 from rxledger.sources.sinks import write_csv, write_json_lines, write_parquet
 from rxledger.sources.tables import ALL_TABLES, load_tables, read_table
 
@@ -28,7 +28,7 @@ def ingest_profile_tables(
     NaN as null, shards appended in order), store it as a raw table, and
     profile each column. The profile is also written as JSON Lines, one record
     per table. A missing table raises before anything is written."""
-    base = out or output_path(spark, "raw")
+    base = out or output_path_for(spark, "raw", root)
     tables = {n: read_table(spark, root, n) for n in names}
     profiles = []
     for name, df in tables.items():
@@ -83,7 +83,7 @@ def validate_and_export(spark: SparkSession, root: str, out: str | None = None)
     null names, count outliers, and export the gold table (Parquet and CSV),
     the coverage report, the issue summary and a 50-row sample. Returns the
     issue summary."""
-    base = out or output_path(spark, "export")
+    base = out or output_path_for(spark, "export", root)
     # The top drugs are computed once; the repaired table, the issue summary
     # and the reports all read this stage.
     ordered = stage_table(qa.order_gold_columns(_gold(spark, root), [*dr.GOLD_COLUMNS]))

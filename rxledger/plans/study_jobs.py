@@ -16,7 +16,7 @@ from rxledger.operators import adverse_events as ae
 from rxledger.operators import drugs as dr
 from rxledger.operators import studies as st
 from rxledger.plans import trials
-from rxledger.session import output_path
+from rxledger.session import output_path_for
 from rxledger.sources.sinks import write_parquet
 from rxledger.sources.tables import load_tables, read_table
 
@@ -215,7 +215,7 @@ def clean_drug_identity(spark: SparkSession, root: str, out: str | None = None)
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(dr.cleaned_name(drugs).isNull()).alias("rows_dropped_no_name"),
     )
-    path = out or output_path(spark, "clean_drug_identity")
+    path = out or output_path_for(spark, "clean_drug_identity", root)
     write_parquet(dr.clean_drug_identity(observed), path)
     log.info("clean_drug_identity: %s", obs.get)
     return spark.read.parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators import versions as ver
-from rxledger.session import output_path, output_path_for
+from rxledger.session import output_path_for
 from rxledger.sources.sinks import write_parquet
 from rxledger.sources.tables import read_table
 
@@ -22,6 +22,6 @@ def study_current_state(spark: SparkSession, root: str, table: str | None = None
 def study_status_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the validity history of every study version, replacing the table
     whole, and return it."""
-    path = out or output_path(spark, "study_status_history")
+    path = out or output_path_for(spark, "study_status_history", root)
     write_parquet(ver.status_history(read_table(spark, root, "studies")), path)
     return spark.read.parquet(path)
