@@ -107,7 +107,7 @@ def study_top_events(rows: DataFrame, cap: int = vocab.STUDY_TOP_EVENT_CAP) -> D
 EVENT_FACTS = ("study_id", "_ord", "ae_name_clean", "frequency_pct", "severity_grade", "is_serious")
 
 
-def checkpointed_event_rows(events: DataFrame) -> DataFrame:
+def staged_event_rows(events: DataFrame) -> DataFrame:
     """Row-level event facts, computed once and written as a stage table in the
     shared checkpoint folder. The per-study summaries read the event rows
     several times (names, grades, top frequencies); reading the stage table
@@ -130,7 +130,7 @@ def study_event_profile(events: DataFrame, with_organ: bool = False, rows: DataF
     """Names, distinct count, top frequencies, grade histogram, serious count and
     high-grade flag for every study with events; with ``with_organ``, also the
     primary organ system voted from the listed names. ``rows`` may hold the
-    event facts already computed (see ``checkpointed_event_rows``).
+    event facts already computed (see ``staged_event_rows``).
 
     The organ vote reads the same names table the profile joins, so Spark
     computes the names once and reuses its shuffle output for both.

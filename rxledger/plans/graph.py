@@ -65,7 +65,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = _checkpointed(both)
     labels = _checkpointed(nodes.select(F.col("name").alias("node"), F.col("name").alias("label")))
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label"
         )

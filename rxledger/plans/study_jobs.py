@@ -240,7 +240,7 @@ def study_event_profile(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned drug rows with the six-column event profile of their study."""
     drugs = dr.clean_drug_identity(read_table(spark, root, "drugs")).select("_ord", "study_id", "drug_name")
     events = read_table(spark, root, "adverse_events")
-    profile = ae.study_event_profile(events, rows=ae.checkpointed_event_rows(events))
+    profile = ae.study_event_profile(events, rows=ae.staged_event_rows(events))
     return drugs.join(profile, "study_id", "left")
 
 

@@ -38,7 +38,7 @@ def study_attributes(studies: DataFrame) -> DataFrame:
 def study_toxicity(events: DataFrame) -> DataFrame:
     """Event profile per study plus its primary organ system, from event facts
     computed once."""
-    return ae.study_event_profile(events, with_organ=True, rows=ae.checkpointed_event_rows(events))
+    return ae.study_event_profile(events, with_organ=True, rows=ae.staged_event_rows(events))
 
 
 def flatten_trials(tables: dict[str, DataFrame]) -> DataFrame:
