@@ -74,6 +74,24 @@ def drug_dose_range(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy("drug_name").agg(dr.dose_range(F.col("dose_amount")).alias("dose_range"))
 
 
+def drug_dose_by_unit(spark: SparkSession, root: str) -> DataFrame:
+    """Per drug and dose unit: the studies whose drug intervention text gives a
+    dose in that unit, and the smallest and largest such dose. Unlike the
+    single dose range of the drug table, amounts in different units are never
+    mixed."""
+    dosage = (
+        st.study_dosage(read_table(spark, root, "disposition"))
+        .select("study_id", "dose_amount", "dose_unit")
+        .filter(F.col("dose_unit").isNotNull())
+    )
+    rows = _clean_drugs(spark, root).select("study_id", "drug_name").join(dosage, "study_id")
+    return rows.groupBy("drug_name", "dose_unit").agg(
+        F.count_distinct("study_id").alias("num_studies"),
+        F.min("dose_amount").alias("min_dose"),
+        F.max("dose_amount").alias("max_dose"),
+    )
+
+
 def enriched_trials(spark: SparkSession, root: str) -> DataFrame:
     """The enriched drug-trial table, written once as a stage table: the
     roll-up reads it in two branches (scalar columns and list columns)."""
