@@ -144,3 +144,43 @@ def status_history(studies: DataFrame) -> DataFrame:
         nxt.alias("valid_to"),
         F.lead("_first").over(w).isNull().alias("is_current"),
     )
+
+
+# Study fields whose changes between versions are reported.
+TRACKED_FIELDS = (
+    "phase",
+    "status",
+    "minimum_age",
+    "maximum_age",
+    "gender",
+    "enrollment",
+    "start_year",
+    "title",
+    "brief_summary",
+    "study_type",
+    "sponsor_type",
+)
+
+
+def version_changes(studies: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:
+    """One row per distinct version of each study (numbered as in
+    ``status_history``) after the first: the tracked fields whose value differs
+    from the previous version, nulls comparing equal, joined by ', '."""
+    content = [c for c in studies.columns if c != "_ord"]
+    versions = (
+        studies.filter(F.col("study_id").isNotNull())
+        .groupBy(*content)
+        .agg(F.min("_ord").alias("_first"))
+    )
+    w = Window.partitionBy("study_id").orderBy("last_update", "_first")
+    present = [f for f in fields if f in versions.columns]
+    changed = F.concat_ws(
+        ", ", *[F.when(~F.col(f).eqNullSafe(F.lag(f).over(w)), F.lit(f)) for f in present]
+    )
+    numbered = versions.select(
+        "study_id",
+        F.row_number().over(w).alias("version_no"),
+        F.col("last_update").alias("changed_at"),
+        changed.alias("changed_fields"),
+    )
+    return numbered.filter(F.col("version_no") > 1)

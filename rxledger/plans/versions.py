@@ -25,3 +25,9 @@ def study_status_history(spark: SparkSession, root: str, out: str | None = None)
     path = out or output_path_for(spark, "study_status_history", root)
     write_parquet(ver.status_history(read_table(spark, root, "studies")), path)
     return spark.read.parquet(path)
+
+
+def study_version_changes(spark: SparkSession, root: str) -> DataFrame:
+    """For every study version after the first, which tracked fields changed
+    from the previous version and when."""
+    return ver.version_changes(read_table(spark, root, "studies"))
