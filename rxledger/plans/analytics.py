@@ -96,6 +96,46 @@ def drug_event_signal(spark: SparkSession, root: str, min_studies: int = 3) -> D
     return out.select("drug_name", "event_name", "a_studies", "drug_studies", "event_studies", prr.alias("prr"))
 
 
+def drug_event_signal_by_year(spark: SparkSession, root: str, min_studies: int = 3) -> DataFrame:
+    """Proportional reporting ratio of each event among studies of each drug
+    versus all other studies started in the same year, per start year (of the
+    study's first studies row), for pairs seen in at least ``min_studies``
+    studies of that year. Studies without a start year are left out."""
+    years = (
+        st.first_study_rows(read_table(spark, root, "studies"), ("start_year",))
+        .filter(F.col("start_year").isNotNull())
+        .select("study_id", "start_year")
+    )
+    ds = _drug_studies(spark, root).join(years, "study_id")
+    es = (
+        _event_rows(spark, root)
+        .select("study_id", F.col("ae_name_clean").alias("event_name"))
+        .distinct()
+        .join(years, "study_id")
+    )
+    universe = ds.select("study_id", "start_year").distinct().join(es.select("study_id").distinct(), "study_id")
+    n = universe.groupBy("start_year").agg(F.count(F.lit(1)).alias("_n"))
+    ds_u = ds.join(universe.select("study_id"), "study_id", "left_semi")
+    es_u = es.join(universe.select("study_id"), "study_id", "left_semi")
+    d_sizes = ds_u.groupBy("start_year", "drug_name").agg(F.count(F.lit(1)).alias("drug_studies"))
+    e_sizes = es_u.groupBy("start_year", "event_name").agg(F.count(F.lit(1)).alias("event_studies"))
+    a = (
+        ds_u.join(es_u.drop("start_year"), "study_id")
+        .groupBy("start_year", "drug_name", "event_name")
+        .agg(F.count(F.lit(1)).alias("a_studies"))
+        .filter(F.col("a_studies") >= min_studies)
+    )
+    out = a.join(d_sizes, ["start_year", "drug_name"]).join(e_sizes, ["start_year", "event_name"]).join(n, "start_year")
+    a_, d_, e_, n_ = (F.col(c).cast("double") for c in ("a_studies", "drug_studies", "event_studies", "_n"))
+    prr = F.when(
+        (F.col("event_studies") != F.col("a_studies")) & (F.col("_n") != F.col("drug_studies")),
+        (a_ / d_) / ((e_ - a_) / (n_ - d_)),
+    )
+    return out.select(
+        "start_year", "drug_name", "event_name", "a_studies", "drug_studies", "event_studies", prr.alias("prr")
+    )
+
+
 def drug_cotrial_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of different drugs listed in the same studies, with the number of shared studies."""
     pairs = shared_group_pairs(_drug_studies(spark, root, non_empty=True), "study_id", "drug_name")
