@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions import clean, extract
@@ -18,7 +18,7 @@ from rxledger.operators import studies as st
 from rxledger.plans import trials
 from rxledger.session import output_path_for
 from rxledger.sources.sinks import write_parquet
-from rxledger.sources.tables import load_tables, read_table
+from rxledger.sources.tables import load_tables, read_raw, read_table
 
 log = logging.getLogger(__name__)
 
@@ -207,18 +207,20 @@ def flatten_trials(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_drug_identity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cleaned drug rows, written as a table (overwriting). The number of rows
-    dropped for having no usable name is measured during the write and logged."""
+    dropped for having no usable name is logged and written beside the table
+    as ``<table>_report``; both counts come from Parquet metadata, so the
+    report costs no extra pass over the data."""
     drugs = read_table(spark, root, "drugs")
-    obs = Observation("clean_drug_identity")
-    observed = drugs.observe(
-        obs,
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(dr.cleaned_name(drugs).isNull()).alias("rows_dropped_no_name"),
-    )
     path = out or output_path_for(spark, "clean_drug_identity", root)
-    write_parquet(dr.clean_drug_identity(observed), path)
-    log.info("clean_drug_identity: %s", obs.get)
-    return spark.read.parquet(path)
+    write_parquet(dr.clean_drug_identity(drugs), path)
+    cleaned = spark.read.parquet(path)
+    rows_in = read_raw(spark, root, "drugs").count()
+    report = spark.createDataFrame(
+        [(rows_in, rows_in - cleaned.count())], "rows_in bigint, rows_dropped_no_name bigint"
+    )
+    write_parquet(report, f"{path}_report")
+    log.info("clean_drug_identity: %s", report.first().asDict())
+    return cleaned
 
 
 def clean_trial_info(spark: SparkSession, root: str) -> DataFrame:
