@@ -9,9 +9,9 @@ One hash per run fills all bins of a signature; empty bins copy a filled one tha
 each bin ranks in an order of its own (optimal densification). Bands of four bins
 give buckets. Documents with equal sets are one entry from there on, so copies
 cost nothing further. In each bucket every entry is compared with the smallest
-id only (a star). Buckets whose entries then still lie in different groups get
-the pairs across those groups compared too, so that no link is lost to the star.
-Every link is confirmed on the full sets.
+id only (a star). Entries of buckets that then still span several groups are also
+matched across those groups by the rarest parts of their sets, an exact filter, so
+that no link is lost to the star. Every link is confirmed on the full sets.
 
 Null, empty and blank texts have an empty set and stay by themselves. Rows that
 share an id count as one document. Rows without an id join no group.
@@ -36,6 +36,7 @@ WORDS = 5
 LINKED_PERCENT = 75
 BINS = 128
 BAND = 4
+CELL_BITS = 18
 
 _FACTORS = mix(np.arange(1, 1 + max(WORDS, BAND), dtype=np.uint64)) | np.uint64(1)
 _CHOICE = mix(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS)
@@ -98,6 +99,47 @@ def _sizes_allow(a: Column, b: Column) -> Column:
     return (100 * a >= LINKED_PERCENT * b) & (100 * b >= LINKED_PERCENT * a)
 
 
+def rarest_shingles(entries: DataFrame) -> DataFrame:
+    """For each row of ``doc_id, text, group`` the part of its set that any linked
+    set must touch: ``id, group, n, shingle``.
+
+    With all sets in one global order, two sets that overlap enough share one of
+    their first elements. Rare elements come first, so texts that only have a
+    common stock of passages do not meet. Frequencies are counted in a table of
+    fixed size; elements that share a cell still have a place in the order.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << CELL_BITS, np.int64)
+        for batch in batches:
+            for shingles in shingle_sets(batch.column(0)):
+                totals[_cells(shingles)] += 1
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["cell", "n"])
+
+    found = entries.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(1 << CELL_BITS, np.int64)
+    frequency[found.column("cell").to_numpy()] = found.column("n").to_numpy()
+    shared = entries.sparkSession.sparkContext.broadcast(frequency)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, shingles in enumerate(shingle_sets(batch.column(2))):
+                order = np.lexsort((shingles, shared.value[_cells(shingles)]))
+                size = len(shingles) - -(-LINKED_PERCENT * len(shingles) // 100) + 1
+                picked = shingles[order[:size]].view(np.int64)
+                own = pa.array(np.full(len(picked), k))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(own), batch.column(1).take(own), pa.array(np.full(len(picked), len(shingles))), pa.array(picked)], ["id", "group", "n", "shingle"]
+                )
+
+    return entries.select("doc_id", "group", "text").mapInArrow(first, "id long, group long, n long, shingle long")
+
+
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``src, dst`` whose full sets overlap enough."""
     linked = F.arrow_udf(_overlap_enough, "boolean")
@@ -128,9 +170,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = _groups(links)
     member = shared.join(groups.toDF("id", "group"), "id", "left").select("bucket", "id", "n", F.coalesce("group", "id").alias("group"))
     split = member.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("bucket")
-    open_members = stage_table(member.join(split, "bucket"))
-    left, right = open_members.alias("a"), open_members.alias("b")
-    across = left.join(right, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group")) & _sizes_allow(F.col("a.n"), F.col("b.n")))
+    unsettled = stage_table(candidates.join(member.join(split, "bucket").select(F.col("id").alias("doc_id"), "group").distinct(), "doc_id"))
+    rare = rarest_shingles(unsettled)
+    left, right = rare.alias("a"), rare.alias("b")
+    across = left.join(right, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group")) & _sizes_allow(F.col("a.n"), F.col("b.n")))
     untried = across.select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).distinct().join(tried, ["src", "dst"], "left_anti")
     links = stage_table(links.unionByName(_confirmed(untried, candidates)))
 

@@ -10,8 +10,7 @@ reaches can hold them:
   row can be decoded by itself;
 * ``code``: the code word length of each token id.
 
-Texts are tokenized twice, for the counts and for the output. That takes less
-disk than keeping the plain ids in between. Null texts count as empty and hold
+The plain ids wait in a working table until all of them are counted. Null texts count as empty and hold
 only the end id. Rows with equal ids follow each other by text, rows without an
 id come first. Strings that look like special tokens are ordinary text.
 """
@@ -64,27 +63,54 @@ def vocabulary_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+_PLAIN = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())), ("ids", pa.binary())])
+
+
+def _plain_ids(row: dict) -> np.ndarray:
+    """Ids are kept in two bytes each where they all fit, else in four."""
+    return np.frombuffer(row["ids"], "<u2" if len(row["ids"]) == 2 * sum(row["n_tokens"]) else "<u4")
+
+
+def tokenized(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Plain token ids of runs of documents by ascending id."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for block in blocks(batch.column(1)):
+                ids, sizes = _ended_ids(vocabulary or vocabulary_file(), block)
+                kept = ids.astype("<u2" if ids.max(initial=0) < 1 << 16 else "<u4")
+                row = {"part": part, "before": before, "doc_ids": batch.column(0).slice(block.first, len(sizes)).to_pylist(), "n_tokens": sizes.tolist(), "ids": kept.tobytes()}
+                yield pa.RecordBatch.from_pylist([row], _PLAIN)
+                before += len(ids)
+
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    return ordered.mapInArrow(run, "part int, before long, doc_ids array<long>, n_tokens array<long>, ids binary")
+
+
+def token_counts(plain: DataFrame) -> DataFrame:
     """``token_id`` and ``n``: how often each id occurs in all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
         for batch in batches:
-            for block in blocks(batch.column(0)):
-                found = np.bincount(_ended_ids(vocabulary or vocabulary_file(), block)[0], minlength=len(totals))
+            for row in batch.to_pylist():
+                found = np.bincount(_plain_ids(row), minlength=len(totals))
                 found[: len(totals)] += totals
                 totals = found
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["token_id", "n"])
 
-    return docs.select("text").mapInArrow(run, "token_id long, n long").groupBy("token_id").agg(F.sum("n").alias("n"))
+    return plain.select("n_tokens", "ids").mapInArrow(run, "token_id long, n long").groupBy("token_id").agg(F.sum("n").alias("n"))
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str | None = None) -> None:
     """Tokenize ``docs`` into the files under ``path``, which must not exist yet."""
     spark = docs.sparkSession
+    tokenized(docs, vocabulary).write.option("compression", "zstd").parquet(f"{path}/plain")
+    plain = spark.read.parquet(f"{path}/plain")
     # One row per vocabulary entry at most.
-    rows = token_counts(docs, vocabulary).collect()
+    rows = token_counts(plain).collect()
     counts = np.zeros(1 + max((row.token_id for row in rows), default=0), np.int64)
     for row in rows:
         counts[row.token_id] = row.n
@@ -92,17 +118,14 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str | None = None) -> N
     spark.createDataFrame([(int(k), int(lengths[k])) for k in np.flatnonzero(lengths)], "token_id long, bits int").coalesce(1).write.parquet(f"{path}/code")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, part, before = Code(lengths), TaskContext.get().partitionId(), 0
+        code = Code(lengths)
         for batch in batches:
-            for block in blocks(batch.column(1)):
-                ids, sizes = _ended_ids(vocabulary or vocabulary_file(), block)
-                bits, checkpoints = code.encode(ids)
-                row = {"part": part, "before": before, "doc_ids": batch.column(0).slice(block.first, len(sizes)).to_pylist(), "n_tokens": sizes.tolist(), "checkpoints": checkpoints.tolist(), "bits": bits}
-                yield pa.RecordBatch.from_pylist([row], _BLOCKS)
-                before += len(ids)
+            for row in batch.to_pylist():
+                bits, checkpoints = code.encode(_plain_ids(row))
+                del row["ids"]
+                yield pa.RecordBatch.from_pylist([row | {"checkpoints": checkpoints.tolist(), "bits": bits}], _BLOCKS)
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(run, "part int, before long, doc_ids array<long>, n_tokens array<long>, checkpoints array<long>, bits binary").write.parquet(f"{path}/blocks")
+    plain.mapInArrow(run, "part int, before long, doc_ids array<long>, n_tokens array<long>, checkpoints array<long>, bits binary").write.parquet(f"{path}/blocks")
 
 
 _BLOCKS = pa.schema(
