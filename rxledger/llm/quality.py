@@ -60,7 +60,7 @@ def train(labelled: DataFrame) -> PipelineModel:
         HashingTF(inputCol="_words", outputCol="_counts", numFeatures=WORD_CELLS),
         Normalizer(inputCol="_counts", outputCol="_hashed"),
         VectorAssembler(inputCols=["_hashed", *names], outputCol="_features"),
-        FMClassifier(featuresCol="_features", labelCol="label", probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_predicted", factorSize=FACTORS, stepSize=0.05, maxIter=60, regParam=1e-3, initStd=0.05, seed=7),
+        FMClassifier(featuresCol="_features", labelCol="label", probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_predicted", factorSize=FACTORS, stepSize=0.1, maxIter=25, regParam=1e-3, initStd=0.05, seed=7),
     ]
     rows = features(labelled).cache()
     try:
