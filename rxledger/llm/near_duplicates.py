@@ -130,10 +130,10 @@ def rarest_shingles(entries: DataFrame) -> DataFrame:
                 picked = shingles[order[:size]].view(np.int64)
                 own = pa.array(np.full(len(picked), k))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(own), batch.column(1).take(own), pa.array(np.full(len(picked), len(shingles))), pa.array(picked)], ["id", "group", "n", "shingle"]
+                    [batch.column(0).take(own), batch.column(1).take(own), pa.array(np.full(len(picked), len(shingles))), pa.array(np.arange(len(picked))), pa.array(picked)], ["id", "group", "n", "at", "shingle"]
                 )
 
-    return entries.select("doc_id", "group", "text").mapInArrow(first, "id long, group long, n long, shingle long")
+    return entries.select("doc_id", "group", "text").mapInArrow(first, "id long, group long, n long, at long, shingle long")
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -173,7 +173,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     unsettled = stage_table(candidates.join(member.join(split, "bucket").select(F.col("id").alias("doc_id"), "group").distinct(), "doc_id"))
     rare = rarest_shingles(unsettled)
     left, right = rare.alias("a"), rare.alias("b")
-    across = left.join(right, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group")) & _sizes_allow(F.col("a.n"), F.col("b.n")))
+    # The first element that linked sets share has enough elements after it in both.
+    rest = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
+    enough_left = (100 + LINKED_PERCENT) * rest >= LINKED_PERCENT * (F.col("a.n") + F.col("b.n"))
+    across = left.join(right, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group")) & enough_left)
     untried = across.select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).distinct().join(tried, ["src", "dst"], "left_anti")
     links = stage_table(links.unionByName(_confirmed(untried, candidates)))
 
