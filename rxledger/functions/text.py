@@ -18,7 +18,7 @@ WHITESPACE = "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace
 
 # A plain decimal number: optional sign, digits, optional fraction. No
 # separators, words, exponent or padding.
-PLAIN_NUMBER_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER_RE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

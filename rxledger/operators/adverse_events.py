@@ -8,7 +8,7 @@ partition before the shuffle; no study's events are ever gathered whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger import vocab
@@ -61,13 +61,18 @@ def study_event_names(rows: DataFrame, cap: int = vocab.STUDY_EVENT_NAME_CAP) ->
     return lists.join(counts, "study_id")
 
 
+def truncated(grade: str) -> Column:
+    """The whole part of a number, however large."""
+    return F.when(F.col(grade) < 0, F.ceil(grade)).otherwise(F.floor(grade))
+
+
 def study_grade_stats(rows: DataFrame) -> DataFrame:
     """Per study: JSON histogram of rows per truncated grade, serious row count
     and the high-grade flag. Rows are first combined per (study, grade), so the
     per-study step sees one row per distinct grade."""
     by_grade = (
         rows.filter(F.col("study_id").isNotNull())
-        .withColumn("_g", F.col("severity_grade").cast("int"))
+        .withColumn("_g", truncated("severity_grade"))
         .groupBy("study_id", "_g")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("is_serious").cast("long")).alias("_s"))
     )
@@ -95,7 +100,7 @@ def study_top_events(rows: DataFrame, cap: int = vocab.STUDY_TOP_EVENT_CAP) -> D
         F.struct(
             F.col("ae_name_clean").alias("name"),
             F.col("frequency_pct").alias("frequency_pct"),
-            F.col("severity_grade").cast("int").alias("grade"),
+            truncated("severity_grade").alias("grade"),
         ).alias("e"),
     )
     return top.groupBy("study_id").agg(
@@ -112,18 +117,7 @@ def staged_event_rows(events: DataFrame) -> DataFrame:
     shared checkpoint folder. The per-study summaries read the event rows
     several times (names, grades, top frequencies); reading the stage table
     avoids cleaning every row again for each of them and cuts the lineage."""
-    return stage_table(event_rows(spread(events)).select(*EVENT_FACTS))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer
-    partitions than that (a table stored in a few large row groups), so the
-    per-row text rules run on every core. A table already split into many
-    partitions is left as it is, with no shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return stage_table(event_rows(events).select(*EVENT_FACTS))
 
 
 def study_event_profile(events: DataFrame, with_organ: bool = False, rows: DataFrame | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ checkpoint.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def identity_links(drugs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     Each round takes, for every node, the smallest label among itself and its
@@ -65,7 +67,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = _checkpointed(both)
     labels = _checkpointed(nodes.select(F.col("name").alias("node"), F.col("name").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label"
         )
@@ -84,8 +86,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         )
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def drug_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -98,12 +99,12 @@ def drug_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """Weighted PageRank on an undirected graph given as ``(a, b, w)`` rows.
 
     r(i) = (1 - d) / N + d * sum_j r(j) * w(i, j) / W(j), with W(j) the total
     weight of j's edges. Every node has at least one edge, so no rank leaks.
-    Iterates until the largest change of any score is below ``tol``.
+    Iterates until the largest relative change of any score is below ``tol``.
     """
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")
@@ -117,26 +118,25 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
     ranks = _checkpointed(nodes.select("node", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
     settled = ranks
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         contrib = (
             transitions.join(ranks.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_c"))
         )
         ranks = contrib.select("node", (F.lit(base) + F.lit(damping) * F.col("_c")).alias("rank"))
-        if round_no % CHECKPOINT_EVERY and round_no < max_rounds:
+        if round_no % CHECKPOINT_EVERY:
             continue
         ranks = _checkpointed(ranks)
-        # Stop once no score moved by ``tol`` or more since the last checkpoint.
+        # Stop once no score moved by the share ``tol`` since the last checkpoint.
         delta = (
             ranks.join(settled.withColumnRenamed("rank", "_old"), "node")
-            .agg(F.max(F.abs(F.col("rank") - F.col("_old"))))
+            .agg(F.max(F.abs(F.col("rank") / F.col("_old") - 1)))
             .first()[0]
         )
         settled = ranks
-        if delta is not None and delta < tol:
-            break
-    return ranks
+        if delta is None or delta < tol:
+            return ranks
 
 
 def drug_network_rank(spark: SparkSession, root: str) -> DataFrame:

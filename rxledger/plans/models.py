@@ -51,7 +51,6 @@ def study_features(studies: DataFrame) -> DataFrame:
         F.coalesce(clean.normalize_sex("gender"), F.lit("missing")).alias("f_sex"),
         F.coalesce("study_type", F.lit("missing")).alias("f_type"),
         F.coalesce("sponsor_type", F.lit("missing")).alias("f_sponsor"),
-        F.coalesce(clean.registry_label("study_id"), F.lit("missing")).alias("f_registry"),
         F.log1p(F.greatest(size, F.lit(0.0))).alias("f_log_size"),
         size.isNull().cast("double").alias("f_size_missing"),
         F.col("start_year").cast("double").alias("f_year"),
@@ -61,7 +60,7 @@ def study_features(studies: DataFrame) -> DataFrame:
 
 
 def termination_pipeline() -> Pipeline:
-    cats = ["f_phase", "f_sex", "f_type", "f_sponsor", "f_registry"]
+    cats = ["f_phase", "f_sex", "f_type", "f_sponsor"]
     return Pipeline(
         stages=[
             StringIndexer(inputCols=cats, outputCols=[c + "_i" for c in cats], handleInvalid="keep"),

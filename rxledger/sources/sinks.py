@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 
@@ -9,44 +12,51 @@ class NotATableError(FileExistsError):
     """The output folder exists but does not hold a table written by Spark."""
 
 
-def _check_replaceable(df: DataFrame, path: str) -> None:
-    """Only an empty location or an earlier complete Spark output (marked by
-    ``_SUCCESS``) may be replaced; anything else is left alone."""
+@contextmanager
+def _replacing(df: DataFrame, path: str) -> Iterator[None]:
+    """Guard a write that replaces ``path``.
+
+    Only an empty location, a complete Spark output (marked by ``_SUCCESS``) or one
+    that was interrupted may be replaced; anything else is left alone. A marker
+    beside the folder stands while a write is under way, so what a stopped job left
+    behind is known to be its own.
+    """
     sc = df.sparkSession.sparkContext
-    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return
-    if fs.getFileStatus(hpath).isDirectory() and (
-        fs.exists(sc._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")) or not fs.listStatus(hpath)
-    ):
-        return
-    raise NotATableError(f"{path} exists and is not an earlier output of a Spark job; not replacing it")
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    marker = sc._jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}.writing")
+    fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    if fs.exists(target) and not fs.exists(marker):
+        done = sc._jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")
+        if not fs.getFileStatus(target).isDirectory() or (not fs.exists(done) and fs.listStatus(target)):
+            raise NotATableError(f"{path} exists and is not an earlier output of a Spark job; not replacing it")
+    fs.create(marker, True).close()
+    yield
+    fs.delete(marker, False)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Overwrite a Parquet table at ``path`` (an earlier output or nothing)."""
-    _check_replaceable(df, path)
-    df.write.mode("overwrite").parquet(path)
+    with _replacing(df, path):
+        df.write.mode("overwrite").parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a CSV export with a header. Quotes are escaped by doubling,
     empty strings stay distinguishable from nulls and values are not trimmed."""
-    _check_replaceable(df, path)
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("emptyValue", '""')
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    with _replacing(df, path):
+        (
+            df.write.mode("overwrite")
+            .option("header", True)
+            .option("escape", '"')
+            .option("emptyValue", '""')
+            .option("nullValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Overwrite a JSON Lines export, one record per row."""
-    _check_replaceable(df, path)
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    with _replacing(df, path):
+        df.write.mode("overwrite").option("ignoreNullFields", False).json(path)

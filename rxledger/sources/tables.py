@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,18 +164,20 @@ def with_row_order(df: DataFrame) -> DataFrame:
     in the low bits."""
     if ORD in df.columns:
         return df
-    files = sorted(df.inputFiles())
-    index = F.create_map(*[F.lit(x) for i, f in enumerate(files) for x in (f, i)])
-    shard = F.coalesce(F.try_element_at(index, F.col("_metadata.file_path")), F.lit(len(files)))
-    return df.withColumn(ORD, shard.cast("bigint") * F.lit(1 << 40) + F.col("_metadata.row_index"))
+    located = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # One row per shard, so this window stays small.
+    shards = located.select("_file").distinct().withColumn("_shard", F.row_number().over(Window.orderBy("_file")))
+    order = F.col("_shard").cast("bigint") * F.lit(1 << 40) + F.col("_row")
+    return located.join(shards, "_file").withColumn(ORD, order).select(*df.columns, ORD)
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table as stored, with ``_ord`` guaranteed; missing tables raise."""
+    """Read a table as stored, with the columns of all its shards and ``_ord``
+    guaranteed; missing tables raise."""
     path = table_path(root, name)
     if not _exists(spark, path):
         raise MissingTableError(f"required table {name!r} not found at {path}")
-    return with_row_order(spark.read.parquet(path))
+    return with_row_order(spark.read.option("mergeSchema", True).parquet(path))
 
 
 def read_table(spark: SparkSession, root: str, name: str, fields: Sequence[Field] | None = None) -> DataFrame:

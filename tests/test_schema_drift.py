@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from rxledger.operators import drugs as dr
 from rxledger.plans import trials
+from rxledger.operators import adverse_events as ae
+from rxledger.sources.sinks import NotATableError, write_parquet
 from rxledger.sources.tables import TABLES, MissingTableError, conform, load_tables, read_raw, read_shards
 
 
@@ -59,3 +61,32 @@ def test_null_study_ids_never_join(spark, data_root):
     enriched = trials.enrich_trials(tables)
     orphans = enriched.filter(F.col("study_id").isNull())
     assert orphans.filter(F.col("trial_phase").isNotNull() | F.col("adverse_event_names").isNotNull()).count() == 0
+
+
+def test_shards_with_different_columns_are_read_whole(spark, scratch):
+    path = f"{scratch}/conditions.parquet"
+    spark.createDataFrame([("s1", "b"), ("s1", "a")], "study_id string, condition_name string").coalesce(1).write.parquet(path)
+    later = spark.createDataFrame([("s1", "c", "D1")], "study_id string, condition_name string, condition_mesh_id string")
+    later.coalesce(1).write.mode("append").parquet(path)
+    rows = conform(read_raw(spark, scratch, "conditions"), TABLES["conditions"]).collect()
+    assert {row.condition_name for row in rows} == {"a", "b", "c"} and len({row._ord for row in rows}) == 3
+    assert [row.condition_mesh_id for row in rows if row.condition_name == "c"] == ["D1"]
+
+
+def test_interrupted_write_is_replaced_and_foreign_folder_kept(spark, scratch):
+    bad = spark.range(3).select(F.raise_error(F.lit("stopped")).alias("x"))
+    with pytest.raises(Exception, match="stopped"):
+        write_parquet(bad, f"{scratch}/out")
+    os.makedirs(f"{scratch}/out/_temporary", exist_ok=True)
+    write_parquet(spark.range(3), f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/out").count() == 3
+    os.makedirs(f"{scratch}/foreign/data")
+    with pytest.raises(NotATableError):
+        write_parquet(spark.range(3), f"{scratch}/foreign")
+
+
+def test_odd_numbers_in_events(spark):
+    rows = [("s", "Rash", "3\n", 1), ("s", "Rash", "99999999999", 2), ("s", "Rash", "2.5", 3)]
+    events = conform(spark.createDataFrame(rows, "study_id string, adverse_event_name string, severity string, _ord long"), TABLES["adverse_events"])
+    found = ae.study_grade_stats(ae.event_rows(events)).first()
+    assert found.severity_grades == '{"grade_2":1,"grade_99999999999":1}' and found.has_high_grade
