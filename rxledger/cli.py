@@ -13,12 +13,29 @@ import argparse
 import inspect
 import sys
 
-from rxledger.plans import analytics, approximate, drug_table, graph, models, reports, study_jobs, versions
+from rxledger.plans import (
+    analytics,
+    approximate,
+    distributions,
+    dosing,
+    drug_table,
+    graph,
+    models,
+    patterns,
+    reports,
+    search,
+    study_jobs,
+    timelines,
+    versions,
+)
 from rxledger.session import build_session
 from rxledger.sources.sinks import write_parquet
 from rxledger.streaming import events, monthly, studies
 
-_MODULES = (study_jobs, drug_table, reports, analytics, versions, approximate, graph, models, events, monthly, studies)
+_MODULES = (
+    study_jobs, drug_table, reports, distributions, analytics, timelines, dosing, patterns, search, versions, approximate, graph, models,
+    events, monthly, studies,
+)
 
 
 def jobs() -> dict[str, object]:

@@ -74,10 +74,10 @@ def one_decimal(x: Column) -> Column:
     return F.call_function("format_number", x, F.lit("0.0"))
 
 
-def shortest_decimal(x: Column) -> Column:
+def shortest_decimal(x: Column, smallest: int = -4, largest: int = 15) -> Column:
     """Shortest round-trip text of a double that always shows a fraction
-    (``200.0``, ``0.25``, ``12345678.5``), never exponent notation in the range
-    1e-4 <= |x| < 1e16."""
+    (``200.0``, ``0.25``, ``12345678.5``), without exponent notation for numbers
+    whose power of ten lies from ``smallest`` to ``largest``."""
     s = x.cast("string")
     mant = F.regexp_extract(s, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", 0)
     sign = F.regexp_extract(s, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", 1)
@@ -96,5 +96,5 @@ def shortest_decimal(x: Column) -> Column:
         ),
     )
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    return F.when(mant == "", s).when(exp.between(0, 15), big).when(exp.between(-4, -1), small).otherwise(s)
+    return F.when(mant == "", s).when(exp.between(0, largest), big).when(exp.between(smallest, -1), small).otherwise(s)
 

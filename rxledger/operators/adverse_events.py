@@ -15,6 +15,7 @@ from rxledger import vocab
 from rxledger.functions import clean, extract
 from rxledger.functions.text import lenient_number
 from rxledger.session import stage_table
+from rxledger.sources.tables import is_absent
 
 
 def _dtype(df: DataFrame, name: str) -> str:
@@ -22,7 +23,9 @@ def _dtype(df: DataFrame, name: str) -> str:
 
 
 def event_rows(events: DataFrame) -> DataFrame:
-    """Row-level facts: cleaned name, frequency, numeric grade and serious flag."""
+    """Row-level facts: cleaned name, frequency, numeric grade and serious flag.
+    The flag is null when the export has no seriousness column at all."""
+    serious = F.lit(None).cast("boolean") if is_absent(events, "serious") else clean.serious_flag("serious")
     return events.select(
         "*",
         clean.clean_event_name("adverse_event_name").alias("ae_name_clean"),
@@ -31,7 +34,7 @@ def event_rows(events: DataFrame) -> DataFrame:
             lenient_number("num_at_risk", _dtype(events, "num_at_risk")),
         ).alias("frequency_pct"),
         lenient_number("severity", _dtype(events, "severity")).alias("severity_grade"),
-        clean.serious_flag("serious").alias("is_serious"),
+        serious.alias("is_serious"),
     )
 
 

@@ -8,7 +8,7 @@ the order-dependent list columns use the bounded ``first_distinct`` form.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger import vocab
@@ -16,43 +16,47 @@ from rxledger.functions import clean
 from rxledger.functions.aggregates import first_distinct, first_non_null
 from rxledger.functions.text import one_decimal, strip_ws
 
-# Published column order of the gold drug table.
-GOLD_COLUMNS = (
-    "drug_name",
-    "drug_moa_id",
-    "drug_description",
-    "rx_normalized_name",
-    "fda_approved",
-    "ema_approved",
-    "pmda_approved",
-    "nct_ids",
-    "trial_phases",
-    "num_trials",
-    "current_statuses",
-    "disease_indications",
-    "age_range",
-    "sex",
-    "total_sample_size",
-    "dose_range",
-    "dose_unit",
-    "routes",
-    "frequencies",
-    "is_used_in_combination",
-    "adverse_event_names",
-    "ae_frequency_data",
-    "severity_grades",
-    "primary_toxic_organ_system",
-    "high_grade_toxicity_present",
-    "has_dlt",
-    "dlt_description",
-    "mtd_value",
-    "rp2d_value",
-    "dose_toxicity_pattern",
-    "source_type",
-    "pmid_or_doi",
-)
+# Columns of the gold drug table in published order, each with the registry table
+# that fills it. Placeholders wait for the literature.
+LITERATURE = "literature"
+GOLD_SOURCES = {
+    "drug_name": "drugs",
+    "drug_moa_id": "drugs",
+    "drug_description": "drugs",
+    "rx_normalized_name": "drugs",
+    "fda_approved": "drugs",
+    "ema_approved": "drugs",
+    "pmda_approved": "drugs",
+    "nct_ids": "drugs",
+    "trial_phases": "studies",
+    "num_trials": "drugs",
+    "current_statuses": "studies",
+    "disease_indications": "conditions",
+    "age_range": "studies",
+    "sex": "studies",
+    "total_sample_size": "studies",
+    "dose_range": "disposition",
+    "dose_unit": "disposition",
+    "routes": "disposition",
+    "frequencies": "disposition",
+    "is_used_in_combination": "disposition",
+    "adverse_event_names": "adverse_events",
+    "ae_frequency_data": "adverse_events",
+    "severity_grades": "adverse_events",
+    "primary_toxic_organ_system": "adverse_events",
+    "high_grade_toxicity_present": "adverse_events",
+    "has_dlt": LITERATURE,
+    "dlt_description": LITERATURE,
+    "mtd_value": LITERATURE,
+    "rp2d_value": LITERATURE,
+    "dose_toxicity_pattern": LITERATURE,
+    "source_type": "relations",
+    "pmid_or_doi": "relations",
+}
+GOLD_COLUMNS = tuple(GOLD_SOURCES)
 # Columns the roll-up adds after the published ones.
-GOLD_EXTRAS = ("drugbank_id_clean", "study_source")
+EXTRA_SOURCES = {"drugbank_id_clean": "drugs", "study_source": "drugs"}
+GOLD_EXTRAS = tuple(EXTRA_SOURCES)
 
 # Literature fields that registry data cannot fill; they stay null until a
 # literature source provides them.
@@ -167,6 +171,13 @@ def rank_drugs(drug_table: DataFrame) -> DataFrame:
     return drug_table.orderBy(*rank_order())
 
 
+def ranked_top(drug_table: DataFrame, n: int = vocab.TARGET_DRUG_COUNT) -> DataFrame:
+    """The first ``n`` ranked drugs with their score and ``gold_rank`` from 1.
+    The cut is a distributed top-k, so the ranking window sees ``n`` rows."""
+    position = F.row_number().over(Window.orderBy(*rank_order()))
+    return rank_drugs(drug_table).limit(n).withColumn("gold_rank", position)
+
+
 def top_drugs(drug_table: DataFrame, n: int = vocab.TARGET_DRUG_COUNT) -> DataFrame:
     """The first ``n`` ranked drugs without the score. ``orderBy().limit()``
     plans as a distributed top-k: each partition keeps its best ``n`` rows."""

@@ -14,6 +14,7 @@ from rxledger import vocab
 from rxledger.functions import clean, extract
 from rxledger.functions.aggregates import first_distinct, first_non_null
 from rxledger.functions.text import lenient_number
+from rxledger.sources.tables import is_absent
 
 STUDY_COLUMNS = (
     "phase",
@@ -82,8 +83,10 @@ def study_conditions(conditions: DataFrame) -> DataFrame:
 
 
 def drug_interventions(disposition: DataFrame) -> DataFrame:
-    """Disposition rows that are drug arms."""
-    return disposition.filter(F.col("study_id").isNotNull() & clean.is_drug_intervention("intervention_type"))
+    """Disposition rows that are drug arms; all rows when the export does not
+    say what kind of intervention each one is."""
+    rows = disposition.filter(F.col("study_id").isNotNull())
+    return rows if is_absent(disposition, "intervention_type") else rows.filter(clean.is_drug_intervention("intervention_type"))
 
 
 def study_interventions(disposition: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from rxledger.functions.text import lenient_number, strip_ws
 from rxledger.operators import adverse_events as ae
 from rxledger.operators import drugs as dr
 from rxledger.operators import studies as st
-from rxledger.operators.pairs import shared_group_pairs
+from rxledger.operators.pairs import group_products, shared_group_pairs
+from rxledger.session import stage_table
 from rxledger.sources.tables import read_table
 
 
@@ -51,7 +52,7 @@ def drug_event_frequency(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(usable, at_risk)).alias("_den"),
         F.count_if(usable).alias("_usable"),
     )
-    joined = _drug_studies(spark, root).join(per_study, "study_id")
+    joined = group_products(stage_table(_drug_studies(spark, root)), stage_table(per_study), "study_id")
     agg = joined.groupBy("drug_name", "event_name").agg(
         F.count(F.lit(1)).alias("num_studies"),
         F.sum("_rows").alias("event_rows"),
@@ -73,8 +74,8 @@ def drug_event_frequency(spark: SparkSession, root: str) -> DataFrame:
 def drug_event_signal(spark: SparkSession, root: str, min_studies: int = 3) -> DataFrame:
     """Proportional reporting ratio of each event among studies of each drug
     versus all other studies, for pairs seen in at least ``min_studies``."""
-    ds = _drug_studies(spark, root)
-    es = _event_rows(spark, root).select("study_id", F.col("ae_name_clean").alias("event_name")).distinct()
+    ds = stage_table(_drug_studies(spark, root))
+    es = stage_table(_event_rows(spark, root).select("study_id", F.col("ae_name_clean").alias("event_name")).distinct())
     universe = ds.select("study_id").distinct().join(es.select("study_id").distinct(), "study_id")
     n = universe.select(F.count(F.lit(1))).scalar()
     ds_u = ds.join(universe, "study_id", "left_semi")
@@ -82,7 +83,7 @@ def drug_event_signal(spark: SparkSession, root: str, min_studies: int = 3) -> D
     d_sizes = ds_u.groupBy("drug_name").agg(F.count(F.lit(1)).alias("drug_studies"))
     e_sizes = es_u.groupBy("event_name").agg(F.count(F.lit(1)).alias("event_studies"))
     a = (
-        ds_u.join(es_u, "study_id")
+        group_products(ds_u, es_u, "study_id")
         .groupBy("drug_name", "event_name")
         .agg(F.count(F.lit(1)).alias("a_studies"))
         .filter(F.col("a_studies") >= min_studies)
@@ -106,8 +107,8 @@ def drug_event_signal_by_year(spark: SparkSession, root: str, min_studies: int =
         .filter(F.col("start_year").isNotNull())
         .select("study_id", "start_year")
     )
-    ds = _drug_studies(spark, root).join(years, "study_id")
-    es = (
+    ds = stage_table(_drug_studies(spark, root).join(years, "study_id"))
+    es = stage_table(
         _event_rows(spark, root)
         .select("study_id", F.col("ae_name_clean").alias("event_name"))
         .distinct()
@@ -120,7 +121,7 @@ def drug_event_signal_by_year(spark: SparkSession, root: str, min_studies: int =
     d_sizes = ds_u.groupBy("start_year", "drug_name").agg(F.count(F.lit(1)).alias("drug_studies"))
     e_sizes = es_u.groupBy("start_year", "event_name").agg(F.count(F.lit(1)).alias("event_studies"))
     a = (
-        ds_u.join(es_u.drop("start_year"), "study_id")
+        group_products(ds_u, es_u.drop("start_year"), "study_id")
         .groupBy("start_year", "drug_name", "event_name")
         .agg(F.count(F.lit(1)).alias("a_studies"))
         .filter(F.col("a_studies") >= min_studies)
@@ -138,7 +139,7 @@ def drug_event_signal_by_year(spark: SparkSession, root: str, min_studies: int =
 
 def drug_cotrial_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of different drugs listed in the same studies, with the number of shared studies."""
-    pairs = shared_group_pairs(_drug_studies(spark, root, non_empty=True), "study_id", "drug_name")
+    pairs = shared_group_pairs(stage_table(_drug_studies(spark, root, non_empty=True)), "study_id", "drug_name")
     return pairs.groupBy(F.col("item_a").alias("drug_a"), F.col("item_b").alias("drug_b")).agg(
         F.count(F.lit(1)).alias("shared_studies")
     )
@@ -152,7 +153,7 @@ def condition_drug_trials(spark: SparkSession, root: str) -> DataFrame:
         .filter(F.col("study_id").isNotNull() & F.col("condition").isNotNull() & (F.col("condition") != ""))
         .distinct()
     )
-    joined = cond.join(_drug_studies(spark, root), "study_id")
+    joined = group_products(stage_table(cond), stage_table(_drug_studies(spark, root)), "study_id")
     return joined.groupBy("condition", "drug_name").agg(F.count(F.lit(1)).alias("num_studies"))
 
 

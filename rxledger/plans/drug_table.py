@@ -158,19 +158,20 @@ def run_gold(
     if first <= 1:
         write_parquet(dr.drug_rollup(spark.read.parquet(paths["drug_trials"])), paths["drug_table"])
     if first <= 2:
-        ranked = dr.top_drugs(spark.read.parquet(paths["drug_table"]), n)
-        gold, _ = qa.validate_gold(ranked)
-        write_parquet(gold, paths["gold"])
+        gold, _ = qa.validate_gold(dr.ranked_top(spark.read.parquet(paths["drug_table"]), n))
+        # At most n rows, kept in one file so that it reads in rank order.
+        write_parquet(gold.repartition(1).sortWithinPartitions("gold_rank"), paths["gold"])
         gold_df = spark.read.parquet(paths["gold"])
-        write_csv(gold_df, f"{base}/gold_csv")
-        write_csv(qa.coverage_report(gold_df), f"{base}/coverage_report")
+        write_csv(gold_df.repartition(1).sortWithinPartitions("gold_rank"), f"{base}/gold_csv")
+        write_csv(qa.coverage_report(gold_df.drop("gold_rank", "completeness_score")), f"{base}/coverage_report")
     return paths
 
 
 def gold_drug_table(spark: SparkSession, root: str, out: str | None = None, n: int = vocab.TARGET_DRUG_COUNT) -> DataFrame:
-    """The whole run, from the six registry tables to the validated top drugs."""
+    """The whole run, from the six registry tables to the validated top drugs
+    in rank order, with ``gold_rank`` and the completeness score."""
     paths = run_gold(spark, root, out, n)
-    return spark.read.parquet(paths["gold"])
+    return spark.read.parquet(paths["gold"]).orderBy("gold_rank")
 
 
 def drug_trial_leaderboard(

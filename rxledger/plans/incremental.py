@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxledger.functions import clean
 from rxledger.operators import drugs as dr
 from rxledger.operators import versions as ver
 from rxledger.plans import trials
@@ -39,13 +40,25 @@ def affected_studies(new_rows: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, ids).filter(F.col("study_id").isNotNull()).distinct()
 
 
+def first_publications(relations: DataFrame, added: DataFrame) -> bool:
+    """Whether ``added`` brings the first publication links of the whole table.
+    Until then every relation counts as one, so all links change at once."""
+    links = clean.is_publication("relation_type")
+    if added.filter(links).isEmpty():
+        return False
+    return relations.join(added.select("_ord"), "_ord", "left_anti").filter(links).isEmpty()
+
+
 def refresh(spark: SparkSession, tables: dict[str, DataFrame], new_rows: dict[str, DataFrame], state: str) -> None:
     """Bring the state up to date after ``new_rows`` were added to ``tables``.
 
     ``tables`` are the complete registry tables, new rows included;
     ``new_rows`` holds only the rows added since the last build or refresh.
     """
-    studies = affected_studies(new_rows)
+    touched = dict(new_rows)
+    if "relations" in new_rows and first_publications(tables["relations"], new_rows["relations"]):
+        touched["relations"] = tables["relations"]
+    studies = affected_studies(touched)
     scoped = {n: tables[n].join(studies, "study_id", "left_semi") for n in REGISTRY_TABLES}
     # New drug rows without a study id still change their drug's roll-up.
     if "drugs" in new_rows:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import (
+    FeatureHasher,
     HashingTF,
     Imputer,
     IndexToString,
@@ -140,42 +141,44 @@ def event_organ_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serious_pipeline() -> Pipeline:
+    """Name, grade and their combination are hashed, so no list of event names
+    is ever gathered; counts enter on a log scale."""
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="f_name", outputCol="f_name_i", handleInvalid="keep"),
-            OneHotEncoder(inputCol="f_name_i", outputCol="f_name_v", handleInvalid="keep"),
-            VectorAssembler(
-                inputCols=["f_name_v", "f_grade", "f_grade_missing", "f_freq", "f_freq_missing", "f_log_affected",
-                           "f_log_at_risk"],
-                outputCol="features",
-            ),
+            FeatureHasher(inputCols=["f_name", "f_grade", "f_both"], outputCol="f_hashed", numFeatures=HASH_FEATURES),
+            VectorAssembler(inputCols=["f_hashed", "f_freq", "f_freq_missing", "f_log_affected", "f_log_at_risk"], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
         ]
     )
 
 
 def serious_event_model(spark: SparkSession, root: str) -> DataFrame:
-    """Probability that each adverse event row is serious, from its cleaned
-    name, grade, frequency and counts. Rows whose ``_ord`` is a multiple of
-    five are held out of training; ``held_out`` marks them."""
+    """Probability that reviewers confirm an adverse event row as serious.
+
+    Learned from the reviewed rows by cleaned name, grade, frequency and counts;
+    every row is scored. Rows whose ``_ord`` is a multiple of five are held out
+    of training; ``held_out`` marks them."""
     events = read_table(spark, root, "adverse_events")
     rows = ae.event_rows(events)
     affected = lenient_number("num_affected", events.schema["num_affected"].dataType.simpleString())
     at_risk = lenient_number("num_at_risk", events.schema["num_at_risk"].dataType.simpleString())
+    name = F.coalesce("ae_name_clean", F.lit("missing"))
+    grade = F.coalesce(F.col("severity_grade").cast("string"), F.lit("missing"))
     data = rows.select(
         "_ord",
         "study_id",
         "is_serious",
-        F.col("is_serious").cast("double").alias("label"),
-        F.coalesce("ae_name_clean", F.lit("missing")).alias("f_name"),
-        F.coalesce("severity_grade", F.lit(0.0)).alias("f_grade"),
-        F.col("severity_grade").isNull().cast("double").alias("f_grade_missing"),
-        F.coalesce("frequency_pct", F.lit(0.0)).alias("f_freq"),
+        name.alias("f_name"),
+        grade.alias("f_grade"),
+        F.concat_ws(" ", name, grade).alias("f_both"),
+        F.log1p(F.greatest(F.coalesce("frequency_pct", F.lit(0.0)), F.lit(0.0))).alias("f_freq"),
         F.col("frequency_pct").isNull().cast("double").alias("f_freq_missing"),
         F.log1p(F.greatest(F.coalesce(affected, F.lit(0.0)), F.lit(0.0))).alias("f_log_affected"),
         F.log1p(F.greatest(F.coalesce(at_risk, F.lit(0.0)), F.lit(0.0))).alias("f_log_at_risk"),
     )
-    model = serious_pipeline().fit(data.filter(~_holdout()))
+    reviews = read_table(spark, root, "event_reviews").select(F.col("event_ord").alias("_ord"), F.col("confirmed_serious").cast("double").alias("label"))
+    reviewed = data.join(reviews.filter("label is not null"), "_ord")
+    model = serious_pipeline().fit(reviewed.filter(~_holdout()))
     return model.transform(data).select(
         "_ord",
         "study_id",

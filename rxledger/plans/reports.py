@@ -25,11 +25,11 @@ def ingest_profile_tables(
     spark: SparkSession, root: str, out: str | None = None, names=ALL_TABLES
 ) -> DataFrame:
     """Read every registry table with its declared schema (aliases resolved,
-    NaN as null, shards appended in order), store it as a raw table, and
+    NaN as null, shards appended in order, further columns kept), store it as a raw table, and
     profile each column. The profile is also written as JSON Lines, one record
     per table. A missing table raises before anything is written."""
     base = out or output_path_for(spark, "raw", root)
-    tables = {n: read_table(spark, root, n) for n in names}
+    tables = {n: read_table(spark, root, n, keep_extra=True) for n in names}
     profiles = []
     for name, df in tables.items():
         write_parquet(df, f"{base}/{name}")
@@ -58,8 +58,7 @@ def _gold(spark: SparkSession, root: str, n: int = vocab.TARGET_DRUG_COUNT) -> D
 
 def validate_gold(spark: SparkSession, root: str) -> DataFrame:
     """Duplicate names, null names and enrollment outliers in the gold table."""
-    ranked = dr.rank_drugs(drug_table.drug_rollup(spark, root)).limit(vocab.TARGET_DRUG_COUNT)
-    _, issues = qa.validate_gold(ranked)
+    _, issues = qa.validate_gold(dr.ranked_top(drug_table.drug_rollup(spark, root)))
     return issues
 
 
@@ -81,19 +80,22 @@ def toxicity_coverage(spark: SparkSession, root: str) -> DataFrame:
 def validate_and_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Order gold columns, report missing and extra ones, repair duplicate and
     null names, count outliers, and export the gold table (Parquet and CSV),
-    the coverage report, the issue summary and a 50-row sample. Returns the
-    issue summary."""
+    the coverage report, the issue summary, the first 50 ranked drugs and the
+    first five with a parsed dose. Returns the issue summary."""
     base = out or output_path_for(spark, "export", root)
     # The top drugs are computed once; the repaired table, the issue summary
     # and the reports all read this stage.
-    ordered = stage_table(qa.order_gold_columns(_gold(spark, root), [*dr.GOLD_COLUMNS]))
-    write_parquet(qa.schema_check(ordered, [*dr.GOLD_COLUMNS]), f"{base}/schema_check")
-    gold, issues = qa.validate_gold(ordered, [F.lit(0)])
-    write_parquet(gold, f"{base}/gold")
+    ordered = stage_table(qa.order_gold_columns(dr.ranked_top(drug_table.drug_rollup(spark, root)), [*dr.GOLD_COLUMNS]))
+    ranking = ("gold_rank", "completeness_score")
+    write_parquet(qa.schema_check(ordered.drop(*ranking), [*dr.GOLD_COLUMNS]), f"{base}/schema_check")
+    gold, issues = qa.validate_gold(ordered)
+    # At most 5,000 rows, kept in one file so that it reads in rank order.
+    write_parquet(gold.repartition(1).sortWithinPartitions("gold_rank"), f"{base}/gold")
     gold = spark.read.parquet(f"{base}/gold")
-    write_csv(gold, f"{base}/gold_csv")
-    write_csv(qa.coverage_report(gold), f"{base}/coverage_report")
-    write_csv(gold.limit(50), f"{base}/sample")
+    write_csv(gold.repartition(1).sortWithinPartitions("gold_rank"), f"{base}/gold_csv")
+    write_csv(qa.coverage_report(gold.drop(*ranking)), f"{base}/coverage_report")
+    write_csv(qa.preview_rows(gold, "gold_rank", 50), f"{base}/sample")
+    write_csv(qa.preview_rows(gold, "gold_rank", 5, filled="dose_range"), f"{base}/dose_sample")
     write_parquet(issues, f"{base}/issues")
     return spark.read.parquet(f"{base}/issues")
 
@@ -139,7 +141,7 @@ def study_link_metrics(spark: SparkSession, root: str) -> DataFrame:
         parts.append(
             linked.agg(
                 F.lit(name).alias("table_name"),
-                F.sum("_rows").cast("long").alias("row_count"),
+                F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("row_count"),
                 F.coalesce(F.sum(F.when(F.col("study_id").isNull(), F.col("_rows"))), F.lit(0)).cast("long").alias(
                     "null_study_rows"
                 ),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ORD = "_ord"
+ABSENT = "absent"
 
 
 @dataclass(frozen=True)
@@ -104,6 +105,19 @@ TABLES: dict[str, tuple[Field, ...]] = {
         Field("moa_name"),
         Field("target_class"),
     ),
+    "event_reviews": (
+        Field("event_ord", "bigint"),
+        Field("confirmed_serious", "boolean"),
+    ),
+    "arm_doses": (
+        Field("study_id"),
+        Field("arm_name"),
+        Field("drug_name"),
+        Field("dose_amount", "double"),
+        Field("dose_unit"),
+        Field("num_treated", "bigint"),
+        Field("num_dlt", "bigint"),
+    ),
 }
 
 REGISTRY_TABLES = ("studies", "drugs", "conditions", "disposition", "relations", "adverse_events")
@@ -136,16 +150,18 @@ def conform(df: DataFrame, fields: Sequence[Field], keep_extra: bool = False) ->
     """Project ``df`` onto the logical schema ``fields``.
 
     Each logical column takes the first of its name and aliases present in
-    ``df`` (matched case-sensitively); an absent column becomes a typed null.
-    NaN becomes null. ``_ord`` is kept when present.
+    ``df`` (matched case-sensitively); an absent column becomes a typed null
+    that ``is_absent`` recognises. NaN becomes null. ``_ord`` is kept when
+    present, and with ``keep_extra`` so is every column that was not taken.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    cols = []
+    cols, taken = [], {ORD}
     for fld in fields:
         src = next((n for n in (fld.name, *fld.aliases) if n in types), None)
         if src is None:
-            cols.append(F.lit(None).cast(fld.dtype or "string").alias(fld.name))
+            cols.append(F.lit(None).cast(fld.dtype or "string").alias(fld.name, metadata={ABSENT: True}))
             continue
+        taken.add(src)
         c = _null_nan(F.col(f"`{src}`"), types[src])
         if fld.dtype is not None and types[src].simpleString() != fld.dtype:
             c = c.try_cast(fld.dtype) if fld.dtype != "string" else c.cast("string")
@@ -153,11 +169,15 @@ def conform(df: DataFrame, fields: Sequence[Field], keep_extra: bool = False) ->
     if ORD in types:
         cols.append(F.col(ORD).cast("bigint").alias(ORD))
     if keep_extra:
-        used = {n for fld in fields for n in (fld.name, *fld.aliases)} | {ORD}
-        cols.extend(F.col(f"`{n}`") for n in types if n not in used)
+        cols.extend(_null_nan(F.col(f"`{n}`"), types[n]).alias(n) for n in types if n not in taken)
     return df.select(*cols)
 
 
+def is_absent(df: DataFrame, name: str) -> bool:
+    """Whether the export had no column for ``name``, as opposed to empty values."""
+    return df.schema[name].metadata.get(ABSENT, False)
+
+
 def with_row_order(df: DataFrame) -> DataFrame:
     """Add ``_ord`` from the physical layout when the export lacks it: shard
     index (files in name order) in the high bits, row index within the shard
@@ -180,27 +200,9 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return with_row_order(spark.read.option("mergeSchema", True).parquet(path))
 
 
-def read_table(spark: SparkSession, root: str, name: str, fields: Sequence[Field] | None = None) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, keep_extra: bool = False) -> DataFrame:
     """Read a registry table and conform it to its logical schema."""
-    return conform(read_raw(spark, root, name), fields or TABLES[name])
-
-
-def read_shards(spark: SparkSession, paths: Iterable[str], fields: Sequence[Field]) -> DataFrame:
-    """Append shards in the given order, aligned by column name, keeping
-    duplicates. The shard index leads ``_ord`` so row order is shard order,
-    then the order inside each shard."""
-    parts = []
-    for i, p in enumerate(paths):
-        shard = spark.read.parquet(p)
-        local = F.col(ORD) if ORD in shard.columns else F.col("_metadata.row_index")
-        shard = shard.withColumn(ORD, F.lit(i).cast("bigint") * F.lit(1 << 40) + local)
-        parts.append(conform(shard, fields))
-    if not parts:
-        raise MissingTableError("no shards given")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    return conform(read_raw(spark, root, name), TABLES[name], keep_extra)
 
 
 def load_tables(spark: SparkSession, root: str, names: Iterable[str] = REGISTRY_TABLES) -> dict[str, DataFrame]:

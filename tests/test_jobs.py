@@ -10,10 +10,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from rxledger.functions import clean
+from rxledger.operators import adverse_events as ae
 from rxledger.operators import drugs as dr
 from rxledger.operators import studies as st
 from rxledger.operators import versions as ver
-from rxledger.plans import analytics, approximate, drug_table, graph, incremental, models, reports, trials, versions
+from rxledger.plans import analytics, approximate, dosing, drug_table, graph, incremental, models, patterns, reports, trials, versions
 from rxledger.sources.tables import REGISTRY_TABLES, load_tables, read_table
 
 
@@ -157,7 +158,7 @@ def test_identity_clusters_match_union_find(spark, data_root):
 
 
 def test_termination_model_scores_every_study(spark, data_root):
-    root = f"{data_root}/sf0.01"
+    root = f"{data_root}/sf0.1"
     scores = models.trial_termination_model(spark, root)
     studies = read_table(spark, root, "studies").select("study_id").distinct().count()
     assert scores.count() == studies
@@ -168,7 +169,7 @@ def test_termination_model_scores_every_study(spark, data_root):
         F.col("label").isNotNull() & (F.col("_ord") % 5 == 0)
     )
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_stop", labelCol="label").evaluate(held)
-    assert auc > 0.55
+    assert auc >= 0.60
 
 
 def test_leaderboard_ranks_are_dense_and_ordered(spark, data_root, scratch):
@@ -176,3 +177,52 @@ def test_leaderboard_ranks_are_dense_and_ordered(spark, data_root, scratch):
     assert [r.rank for r in board] == list(range(1, len(board) + 1))
     keys = [(-r.num_trials, -r.total_sample_size, r.drug_name) for r in board]
     assert keys == sorted(keys)
+
+
+def test_first_publication_changes_links_of_untouched_studies(spark, data_root, scratch):
+    tables = load_tables(spark, f"{data_root}/sf0.001", REGISTRY_TABLES)
+    is_link = clean.is_publication("relation_type")
+    shard = {"relations": tables["relations"].filter(is_link)}
+    before = tables | {"relations": tables["relations"].filter(~is_link)}
+    incremental.build_state(spark, before, scratch)
+    incremental.refresh(spark, tables, shard, scratch)
+    refreshed = incremental.current_drug_table(spark, scratch)
+    full = dr.drug_rollup(trials.enrich_trials(tables))
+    assert refreshed.count() == full.count() and refreshed.exceptAll(full.select(*refreshed.columns)).count() == 0
+
+
+def test_serious_model_ranks_held_out_reviews(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    reviews = read_table(spark, root, "event_reviews").filter("confirmed_serious is not null")
+    label = reviews.select(F.col("event_ord").alias("_ord"), F.col("confirmed_serious").cast("double").alias("label"))
+    held = models.serious_event_model(spark, root).filter("held_out").join(label, "_ord")
+    assert BinaryClassificationEvaluator(rawPredictionCol="p_serious").evaluate(held) > 0.75
+
+
+def test_frequent_event_sets_match_counting(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    reported = {}
+    for r in ae.event_rows(read_table(spark, root, "adverse_events")).select("study_id", "ae_name_clean").distinct().collect():
+        if r.study_id is not None and r.ae_name_clean:
+            reported.setdefault(r.study_id, set()).add(r.ae_name_clean)
+    n, support = len(reported), lambda names: sum(set(names) <= own for own in reported.values())
+    singles = [name for name in sorted(set().union(*reported.values())) if 5 * support([name]) >= n]
+    want, level = {}, [(name,) for name in singles]
+    while level:
+        level = [(*names, more) for names in level for more in singles if more > names[-1] and 5 * support((*names, more)) >= n]
+        want |= {" | ".join(names): support(names) for names in level}
+    got = patterns.frequent_event_sets(spark, root).collect()
+    assert want and {r.event_names: r.num_studies for r in got} == want and len(got) == len(want)
+    for r in got:
+        expected = math.prod(support([name]) / n for name in r.event_names.split(" | "))
+        assert math.isclose(r.lift, r.num_studies / n / expected)
+
+
+def test_rising_rates_match_the_min_max_formula():
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        n = rng.integers(1, 9, rng.integers(1, 8))
+        hits = rng.integers(0, n + 1)
+        mean = lambda i, k: hits[i : k + 1].sum() / n[i : k + 1].sum()
+        want = [max(min(mean(i, k) for k in range(at, len(n))) for i in range(at + 1)) for at in range(len(n))]
+        assert np.allclose(dosing.rising_rates(n.tolist(), hits.tolist()), want)

@@ -12,7 +12,7 @@ from rxledger.operators import drugs as dr
 from rxledger.plans import trials
 from rxledger.operators import adverse_events as ae
 from rxledger.sources.sinks import NotATableError, write_parquet
-from rxledger.sources.tables import TABLES, MissingTableError, conform, load_tables, read_raw, read_shards
+from rxledger.sources.tables import TABLES, MissingTableError, conform, load_tables, read_raw
 
 
 def test_aliases_resolve_to_logical_names(spark):
@@ -32,16 +32,6 @@ def test_first_present_alias_wins(spark):
     assert conform(raw, TABLES["adverse_events"]).first().adverse_event_name == "Nausea"
 
 
-def test_row_order_from_shards(spark, scratch):
-    for i, rows in enumerate([[("s1", "b")], [("s1", "a"), ("s1", "c")]]):
-        spark.createDataFrame(rows, "study_id string, condition_name string").coalesce(1).write.parquet(
-            f"{scratch}/shard{i}"
-        )
-    df = read_shards(spark, [f"{scratch}/shard0", f"{scratch}/shard1"], TABLES["conditions"])
-    got = [r.condition_name for r in df.orderBy("_ord").collect()]
-    assert got == ["b", "a", "c"]
-
-
 def test_missing_table_is_an_error(spark, scratch):
     with pytest.raises(MissingTableError):
         read_raw(spark, scratch, "studies")
