@@ -7,6 +7,7 @@ batches are; only a single text longer than the block size makes a larger block.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -162,7 +163,7 @@ class PieceIds:
     """Token ids of whole texts, with the tokenizer called once per distinct piece.
 
     ``encode`` takes a list of pieces and returns the ids of each. Pieces already
-    seen by this process are remembered, up to ``limit`` of them at a time.
+    seen by this process are remembered, up to ``limit`` and those of one block.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]], lower: bool = False, limit: int = 400_000):
@@ -174,10 +175,12 @@ class PieceIds:
         at which each row starts (one more entry closes the last row)."""
         found = pieces(block, self._lower)
         distinct = found.distinct.to_pylist()
-        known = self._known if len(self._known) < self._limit else {}
+        if len(self._known) >= self._limit:
+            # Pieces of the texts at hand are the likeliest to come again.
+            self._known = {piece: self._known[piece] for piece in distinct if piece in self._known}
+        known = self._known
         fresh = [piece for piece in distinct if piece not in known]
-        known.update((piece, np.array(ids, np.int32).tobytes()) for piece, ids in zip(fresh, self._encode(fresh)))
-        self._known = known
+        known.update((piece, array("i", ids).tobytes()) for piece, ids in zip(fresh, self._encode(fresh)))
         packed = [known[piece] for piece in distinct]
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         pool = np.frombuffer(b"".join(packed), np.int32)

@@ -18,10 +18,12 @@ id come first. Strings that look like special tokens are ordinary text.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,9 @@ from rxledger.session import checkpoint_root
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
+#: A word that the tokenizer never splits into several, with the space before it.
+PLAIN_WORD = re.compile(r"[ \n]?[a-z\xe0-\xf6\xf8-\xff]+").fullmatch
+JOINED = 1024
 
 
 @lru_cache(1)
@@ -46,8 +51,23 @@ def _tokenizer(path: str) -> PieceIds:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
-    def encode(texts: list[bytes]) -> Iterator[list[int]]:
-        return (x.ids for x in tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False))
+    closing = np.zeros(tokenizer.get_vocab_size(), bool)
+    closing[[number for token, number in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def ids_of(texts: list[str]) -> Iterator[list[int]]:
+        return (x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def encode(pieces: list[bytes]) -> Iterator[list[int]]:
+        """Plain words go to the tokenizer many at a time, since each call costs
+        more than a word; the token that closes a word tells them apart."""
+        texts = [piece.decode() for piece in pieces]
+        plain = [PLAIN_WORD(text) is not None for text in texts]
+        words = [text for text, one in zip(texts, plain) if one]
+        joined = list(chain.from_iterable(ids_of([" ".join(words[k : k + JOINED]) for k in range(0, len(words), JOINED)])))
+        ends = (np.flatnonzero(closing[joined]) + 1).tolist() if joined else []
+        of_words = (joined[start:end] for start, end in zip([0, *ends], ends))
+        others = ids_of([text for text, one in zip(texts, plain) if not one])
+        return (next(of_words) if one else next(others) for one in plain)
 
     # The vocabulary holds lower case only, so A-Z can be lowered before looking for repeats.
     return PieceIds(encode, lower=True)
