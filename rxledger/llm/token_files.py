@@ -41,6 +41,9 @@ END_ID = 2
 #: A word that the tokenizer never splits into several, with the space before it.
 PLAIN_WORD = re.compile(r"[ \n]?[a-z\xe0-\xf6\xf8-\xff]+").fullmatch
 JOINED = 1024
+#: Text tokenized at a time, and pieces remembered; both bound a task's memory.
+BLOCK_BYTES = 1 << 20
+PIECES = 250_000
 
 
 @lru_cache(1)
@@ -70,7 +73,7 @@ def _tokenizer(path: str) -> PieceIds:
         return (next(of_words) if one else next(others) for one in plain)
 
     # The vocabulary holds lower case only, so A-Z can be lowered before looking for repeats.
-    return PieceIds(encode, lower=True)
+    return PieceIds(encode, lower=True, limit=PIECES)
 
 
 def _ended_ids(path: str, block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +100,7 @@ def tokenized(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(1), BLOCK_BYTES):
                 ids, sizes = _ended_ids(vocabulary or vocabulary_file(), block)
                 kept = ids.astype("<u2" if ids.max(initial=0) < 1 << 16 else "<u4")
                 row = {"part": part, "before": before, "doc_ids": batch.column(0).slice(block.first, len(sizes)).to_pylist(), "n_tokens": sizes.tolist(), "ids": kept.tobytes()}

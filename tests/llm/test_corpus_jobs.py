@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from rxledger.llm import byte_pairs, contamination, credentials, curve_shards, fingerprints, licences
 from rxledger.llm import near_duplicates, quality, token_files, toxicity
 from rxledger.llm.huffman import STRIDE, Code, code_lengths
+from rxledger.llm.textblocks import PieceIds, blocks
 
 
 def texts_of(df):
@@ -97,6 +98,15 @@ def test_token_files_hold_what_the_library_gives(spark, corpus, no_documents, sc
     assert token_files.token_index(spark, f"{scratch}/none").count() == 0
 
 
+def test_pieces_are_forgotten_without_changing_ids():
+    texts = ["one two, three", "two four don't", "", None, "three two 5x \u00e9 one"]
+    ids = PieceIds(lambda pieces: [list(piece) for piece in pieces], limit=2)
+    for block in [*blocks(pa.array(texts), size=1), *blocks(pa.array(texts))]:
+        found, starts = ids(block)
+        rows = [bytes(found[a:b].tolist()).decode() for a, b in zip(starts[:-1], starts[1:])]
+        assert rows == [text or "" for text in texts[block.first : block.first + len(rows)]]
+
+
 def test_byte_pairs_match_the_library_and_decode(corpus):
     ranks = byte_pairs.codec(byte_pairs.rank_file())._transducer.ranks
     library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
