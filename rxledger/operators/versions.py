@@ -8,11 +8,12 @@ greatest ``_ord``), never by arrival.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-
 def latest_versions(rows: DataFrame, key: str = "study_id") -> DataFrame:
     """One row per key: the row with the greatest (``last_update``, ``_ord``).
     ``max_by`` combines partially on the map side."""
@@ -41,78 +42,109 @@ def _versions(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
     return sorted(found)
 
 
-def latest_table_version(spark: SparkSession, table: str) -> str | None:
-    """Path of the newest complete version folder of a versioned table."""
-    complete = [path for _, path, done in _versions(spark, table) if done]
-    return complete[-1] if complete else None
+# Current-state tables are split into this many buckets by a hash of the key.
+STATE_BUCKETS = 64
 
 
-def next_version_path(spark: SparkSession, table: str) -> str:
-    """A version folder numbered after every existing one, complete or not, so
-    a write never lands in the folder of an interrupted earlier attempt."""
-    existing = _versions(spark, table)
-    n = existing[-1][0] + 1 if existing else 1
-    return f"{table.rstrip('/')}/v={n:08d}"
+# A file named like this beside the versions says that version N holds the whole table.
+WHOLE = "_whole="
 
 
-def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    current = latest_table_version(spark, table)
-    if current is None:
-        raise FileNotFoundError(f"no complete version under {table}")
-    return spark.read.parquet(current)
+def _whole_versions(spark: SparkSession, table: str) -> list[int]:
+    _, path, fs = _fs(spark, table)
+    names = [x.getPath().getName() for x in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(int(name[len(WHOLE) :]) for name in names if name.startswith(WHOLE))
 
 
-# Current-state tables are split into this many buckets by a hash of the key.
-STATE_BUCKETS = 64
+def _next_version(spark: SparkSession, table: str) -> int:
+    """A number after every existing version, complete or not, so a write never lands
+    in the folder of an interrupted earlier attempt."""
+    return 1 + max([0, *_whole_versions(spark, table), *(number for number, _, _ in _versions(spark, table))])
 
 
-def _bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _bucket_of(key: Sequence[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
 
 def state_bucket_paths(spark: SparkSession, table: str) -> dict[int, str]:
     """For every bucket, the folder holding it in the newest complete version
-    that rewrote it."""
+    that rewrote it, from the newest version that holds the whole table on."""
     jvm, _, fs = _fs(spark, table)
     newest: dict[int, str] = {}
-    for _, path, done in _versions(spark, table):
+    whole = _whole_versions(spark, table)
+    for number, version, done in _versions(spark, table):
         if not done:
             continue
-        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)):
+        if number in whole:
+            newest.clear()
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(version)):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith("state_bucket="):
                 newest[int(name.split("=", 1)[1])] = status.getPath().toString()
     return newest
 
 
+def _write_version(spark: SparkSession, rows: DataFrame, table: str, key: Sequence[str], buckets: int, whole: bool = False) -> str:
+    number = _next_version(spark, table)
+    target = f"{table.rstrip('/')}/v={number:08d}"
+    if whole:
+        # Written first: it counts for nothing until the version is complete.
+        jvm, path, fs = _fs(spark, table)
+        fs.create(jvm.org.apache.hadoop.fs.Path(path, f"{WHOLE}{number}"), False).close()
+    # One task per bucket, unless it is large enough to be split.
+    placed = rows.withColumn("state_bucket", _bucket_of(key, buckets)).hint("rebalance", "state_bucket")
+    placed.write.partitionBy("state_bucket").parquet(target)
+    return target
+
+
+def write_state(spark: SparkSession, rows: DataFrame, table: str, key: Sequence[str], buckets: int = STATE_BUCKETS) -> str:
+    """Make ``rows`` the whole content of the state table; returns the version written."""
+    return _write_version(spark, rows, table, key, buckets, whole=True)
+
+
+def update_state(
+    spark: SparkSession,
+    updates: DataFrame,
+    table: str,
+    key: Sequence[str],
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    buckets: int = STATE_BUCKETS,
+) -> str | None:
+    """Merge ``updates`` into the state table at ``table``.
+
+    The state is split into hash buckets of ``key``. ``merge(before, updates)`` gets
+    the rows of the buckets that the updates touch (None if there are none) and
+    returns what those buckets hold from now on. Only they are read and rewritten, as
+    a new immutable version folder (``v=N/state_bucket=K``); readers take, per bucket,
+    the newest complete version that holds it. Returns the version written, or None
+    when there was nothing to merge.
+    """
+    updates = updates.persist()
+    try:
+        # One entry per touched bucket: at most ``buckets`` values.
+        touched = sorted(r[0] for r in updates.select(_bucket_of(key, buckets)).distinct().collect())
+        if not touched:
+            return None
+        current = state_bucket_paths(spark, table)
+        prior = [current[b] for b in touched if b in current]
+        before = spark.read.parquet(*prior) if prior else None
+        return _write_version(spark, merge(before, updates), table, key, buckets)
+    finally:
+        updates.unpersist()
+
+
 def upsert_state(
     spark: SparkSession, updates: DataFrame, table: str, key: str = "study_id", buckets: int = STATE_BUCKETS
 ) -> str | None:
     """Merge ``updates`` into the current-state table at ``table`` by ``key``,
-    keeping per key the row with the greatest (``last_update``, ``_ord``).
-
-    The state is split into hash buckets of the key. A merge reads and
-    rewrites only the buckets the updates touch, as a new immutable version
-    folder (``v=N/state_bucket=K``); readers take, per bucket, the newest complete
-    version that holds it. An older row arriving later never replaces a newer
-    one, and merging the same input twice gives the same state. Returns the
-    version written, or None when there was nothing to merge.
-    """
-    keyed = updates.filter(F.col(key).isNotNull()).withColumn("state_bucket", _bucket_of(key, buckets))
-    # One entry per touched bucket: at most ``buckets`` values.
-    touched = sorted(r[0] for r in keyed.select("state_bucket").distinct().collect())
-    if not touched:
-        return None
-    current = state_bucket_paths(spark, table)
-    prior = [current[b] for b in touched if b in current]
-    merged = keyed.drop("state_bucket")
-    if prior:
-        before = spark.read.parquet(*prior)
-        merged = before.unionByName(merged.select(*before.columns))
-    target = next_version_path(spark, table)
-    latest = latest_versions(merged, key)
-    latest.withColumn("state_bucket", _bucket_of(key, buckets)).write.partitionBy("state_bucket").parquet(target)
-    return target
+    keeping per key the row with the greatest (``last_update``, ``_ord``). An older
+    row arriving later never replaces a newer one, and merging the same input twice
+    gives the same state."""
+
+    def newest(before: DataFrame | None, rows: DataFrame) -> DataFrame:
+        return latest_versions(rows if before is None else before.unionByName(rows.select(*before.columns)), key)
+
+    return update_state(spark, updates.filter(F.col(key).isNotNull()), table, [key], newest, buckets)
 
 
 def read_state(spark: SparkSession, table: str) -> DataFrame:

@@ -8,7 +8,9 @@ it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger import vocab
@@ -17,6 +19,7 @@ from rxledger.functions.text import lenient_number, strip_ws
 from rxledger.operators import adverse_events as ae
 from rxledger.operators import drugs as dr
 from rxledger.operators import studies as st
+from rxledger.operators.nearest import most_similar
 from rxledger.operators.pairs import group_products, shared_group_pairs
 from rxledger.session import stage_table
 from rxledger.sources.tables import read_table
@@ -71,24 +74,35 @@ def drug_event_frequency(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def drug_event_signal(spark: SparkSession, root: str, min_studies: int = 3) -> DataFrame:
-    """Proportional reporting ratio of each event among studies of each drug
-    versus all other studies, for pairs seen in at least ``min_studies``."""
+class StudyCounts(NamedTuple):
+    """Studies that both list a drug and report an event: how many there are, per
+    drug (``drug_studies``), per event (``event_studies``) and per pair (``a_studies``)."""
+
+    total: Column
+    drugs: DataFrame
+    events: DataFrame
+    pairs: DataFrame
+
+
+def drug_event_counts(spark: SparkSession, root: str) -> StudyCounts:
     ds = stage_table(_drug_studies(spark, root))
     es = stage_table(_event_rows(spark, root).select("study_id", F.col("ae_name_clean").alias("event_name")).distinct())
     universe = ds.select("study_id").distinct().join(es.select("study_id").distinct(), "study_id")
-    n = universe.select(F.count(F.lit(1))).scalar()
     ds_u = ds.join(universe, "study_id", "left_semi")
     es_u = es.join(universe, "study_id", "left_semi")
-    d_sizes = ds_u.groupBy("drug_name").agg(F.count(F.lit(1)).alias("drug_studies"))
-    e_sizes = es_u.groupBy("event_name").agg(F.count(F.lit(1)).alias("event_studies"))
-    a = (
-        group_products(ds_u, es_u, "study_id")
-        .groupBy("drug_name", "event_name")
-        .agg(F.count(F.lit(1)).alias("a_studies"))
-        .filter(F.col("a_studies") >= min_studies)
+    return StudyCounts(
+        universe.select(F.count(F.lit(1))).scalar(),
+        ds_u.groupBy("drug_name").agg(F.count(F.lit(1)).alias("drug_studies")),
+        es_u.groupBy("event_name").agg(F.count(F.lit(1)).alias("event_studies")),
+        group_products(ds_u, es_u, "study_id").groupBy("drug_name", "event_name").agg(F.count(F.lit(1)).alias("a_studies")),
     )
-    out = a.join(d_sizes, "drug_name").join(e_sizes, "event_name")
+
+
+def drug_event_signal(spark: SparkSession, root: str, min_studies: int = 3) -> DataFrame:
+    """Proportional reporting ratio of each event among studies of each drug
+    versus all other studies, for pairs seen in at least ``min_studies``."""
+    n, drugs, events, pairs = drug_event_counts(spark, root)
+    out = pairs.filter(F.col("a_studies") >= min_studies).join(drugs, "drug_name").join(events, "event_name")
     a_, d_, e_ = (F.col(c).cast("double") for c in ("a_studies", "drug_studies", "event_studies"))
     prr = F.when(
         (F.col("event_studies") != F.col("a_studies")) & (n != F.col("drug_studies")),
@@ -97,6 +111,16 @@ def drug_event_signal(spark: SparkSession, root: str, min_studies: int = 3) -> D
     return out.select("drug_name", "event_name", "a_studies", "drug_studies", "event_studies", prr.alias("prr"))
 
 
+def similar_drugs_by_events(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each drug the ``k`` drugs whose studies report the most similar events.
+    An event weighs more the more studies of the drug report it and the fewer
+    studies report it overall."""
+    n, _, events, pairs = drug_event_counts(spark, root)
+    rarity = F.log(n.cast("double") / F.col("event_studies"))
+    weights = pairs.join(events, "event_name").select(F.col("drug_name").alias("item"), F.col("event_name").alias("feature"), (F.col("a_studies") * rarity).alias("weight"))
+    return most_similar(weights, k).select(F.col("item").alias("drug_name"), "rank", F.col("neighbour").alias("similar_drug"), "similarity")
+
+
 def drug_event_signal_by_year(spark: SparkSession, root: str, min_studies: int = 3) -> DataFrame:
     """Proportional reporting ratio of each event among studies of each drug
     versus all other studies started in the same year, per start year (of the

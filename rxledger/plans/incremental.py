@@ -5,10 +5,10 @@ drugs listed in those studies can change: their rows in the drug-trial table
 are rebuilt from the studies' complete records, and only those drugs are
 rolled up again. Unaffected rows of both tables are carried over unchanged.
 
-The stored state is two versioned tables under one folder: ``drug_trials``
-(the enriched drug-trial rows) and ``drug_table`` (one row per drug, with its
-completeness score). Each refresh writes new versions; readers use the newest
-complete one.
+The stored state is two tables under one folder: ``drug_trials`` (the enriched
+drug-trial rows) and ``drug_table`` (one row per drug, with its completeness score).
+Both are split into buckets by a hash of the drug name, and a refresh reads and
+rewrites only the buckets of drugs that change.
 """
 
 from __future__ import annotations
@@ -22,16 +22,16 @@ from rxledger.functions import clean
 from rxledger.operators import drugs as dr
 from rxledger.operators import versions as ver
 from rxledger.plans import trials
-from rxledger.sources.sinks import write_parquet
+from rxledger.session import stage_table
 from rxledger.sources.tables import REGISTRY_TABLES
 
+DRUG = ["drug_name"]
+
 
 def build_state(spark: SparkSession, tables: dict[str, DataFrame], state: str) -> None:
     """Full build of both state tables from ``tables``."""
-    trials_path = ver.next_version_path(spark, f"{state}/drug_trials")
-    write_parquet(trials.enrich_trials(tables), trials_path)
-    drug_path = ver.next_version_path(spark, f"{state}/drug_table")
-    write_parquet(dr.drug_rollup(spark.read.parquet(trials_path)), drug_path)
+    written = ver.write_state(spark, trials.enrich_trials(tables), f"{state}/drug_trials", DRUG)
+    ver.write_state(spark, dr.drug_rollup(spark.read.parquet(written).drop("state_bucket")), f"{state}/drug_table", DRUG)
 
 
 def affected_studies(new_rows: dict[str, DataFrame]) -> DataFrame:
@@ -63,21 +63,23 @@ def refresh(spark: SparkSession, tables: dict[str, DataFrame], new_rows: dict[st
     # New drug rows without a study id still change their drug's roll-up.
     if "drugs" in new_rows:
         scoped["drugs"] = scoped["drugs"].unionByName(new_rows["drugs"].filter(F.col("study_id").isNull()))
-    fresh_trials = trials.enrich_trials(scoped, whole_relations=tables["relations"])
+    fresh_trials = stage_table(trials.enrich_trials(scoped, whole_relations=tables["relations"]))
+
+    def replace_trials(before: DataFrame | None, rows: DataFrame) -> DataFrame:
+        # Every earlier row of a touched study comes again, under the same drug.
+        return rows if before is None else before.join(studies, "study_id", "left_anti").unionByName(rows.select(*before.columns))
 
-    old_trials = ver.read_latest(spark, f"{state}/drug_trials")
-    kept_trials = old_trials.join(studies, "study_id", "left_anti")
-    all_trials = kept_trials.unionByName(fresh_trials.select(*old_trials.columns))
-    trials_path = ver.next_version_path(spark, f"{state}/drug_trials")
-    write_parquet(all_trials, trials_path)
-    all_trials = spark.read.parquet(trials_path)
+    def replace_drugs(before: DataFrame | None, rows: DataFrame) -> DataFrame:
+        return rows if before is None else before.join(rows, "drug_name", "left_anti").unionByName(rows.select(*before.columns))
 
-    drugs_hit = fresh_trials.select("drug_name").distinct()
-    rolled = dr.drug_rollup(all_trials.join(drugs_hit, "drug_name", "left_semi"))
-    old_drugs = ver.read_latest(spark, f"{state}/drug_table")
-    merged = old_drugs.join(drugs_hit, "drug_name", "left_anti").unionByName(rolled.select(*old_drugs.columns))
-    write_parquet(merged, ver.next_version_path(spark, f"{state}/drug_table"))
+    written = ver.update_state(spark, fresh_trials, f"{state}/drug_trials", DRUG, replace_trials)
+    if written is None:
+        return
+    # The new version holds all rows of every bucket with a changed drug.
+    candidates = spark.read.parquet(written).drop("state_bucket")
+    changed = stage_table(fresh_trials.select("drug_name").distinct())
+    ver.update_state(spark, dr.drug_rollup(candidates.join(changed, "drug_name", "left_semi")), f"{state}/drug_table", DRUG, replace_drugs)
 
 
 def current_drug_table(spark: SparkSession, state: str) -> DataFrame:
-    return ver.read_latest(spark, f"{state}/drug_table")
+    return ver.read_state(spark, f"{state}/drug_table")

@@ -265,3 +265,11 @@ def derive_toxicity_profile(spark: SparkSession, root: str) -> DataFrame:
     pubs = st.study_publications(read_table(spark, root, "relations"))
     joined = trials.finish_trial_columns(drugs.join(tox, "study_id", "left").join(pubs, "study_id", "left"))
     return dr.add_placeholders(joined).drop("has_high_grade", "nct_id", "study_source")
+
+
+def study_versions_with_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Every studies row with its enrollment as a number, ``sample_size``, whatever
+    names and types the shards give their columns."""
+    studies = read_table(spark, root, "studies")
+    size = st.sample_size_of(studies).alias("sample_size")
+    return studies.select("_ord", *[size if name == "enrollment" else name for name in studies.columns if name != "_ord"])

@@ -7,6 +7,7 @@ import uuid
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,6 +95,12 @@ def utc_session(spark: SparkSession) -> Iterator[SparkSession]:
         spark.conf.set(key, before)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers find this package where the driver process has it, also when
+    the session was started from another folder."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
+
+
 def stage_table(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared checkpoint
     folder and return the table read back. This cuts the lineage like

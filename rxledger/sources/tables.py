@@ -1,21 +1,27 @@
 """Reading registry tables with a declared schema.
 
 Registry exports drift: the same logical column appears under different names
-and with different types. ``read_table`` resolves each logical column to the
-first alias present in the file, casts it to the declared type, turns NaN into
-null, and guarantees an ``_ord`` column that fixes row order for every
+and with different types, also between the shards of one table. ``read_table``
+groups the shards that are built alike, resolves each logical column to the first
+alias present in a group, casts it to the declared type, turns NaN into null, and
+appends the groups. It guarantees an ``_ord`` column that fixes row order for every
 order-dependent rule downstream.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxledger.functions.text import shortest_decimal
+
 ORD = "_ord"
 ABSENT = "absent"
 
@@ -146,13 +152,14 @@ def _null_nan(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
-def conform(df: DataFrame, fields: Sequence[Field], keep_extra: bool = False) -> DataFrame:
+def conform(df: DataFrame, fields: Sequence[Field], keep_extra: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Project ``df`` onto the logical schema ``fields``.
 
     Each logical column takes the first of its name and aliases present in
     ``df`` (matched case-sensitively); an absent column becomes a typed null
     that ``is_absent`` recognises. NaN becomes null. ``_ord`` is kept when
-    present, and with ``keep_extra`` so is every column that was not taken.
+    present, so are the columns ``keep``, and with ``keep_extra`` every column that
+    was not taken.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     cols, taken = [], {ORD}
@@ -169,7 +176,8 @@ def conform(df: DataFrame, fields: Sequence[Field], keep_extra: bool = False) ->
     if ORD in types:
         cols.append(F.col(ORD).cast("bigint").alias(ORD))
     if keep_extra:
-        cols.extend(_null_nan(F.col(f"`{n}`"), types[n]).alias(n) for n in types if n not in taken)
+        cols.extend(_null_nan(F.col(f"`{n}`"), types[n]).alias(n) for n in types if n not in taken and n not in keep)
+    cols.extend(keep)
     return df.select(*cols)
 
 
@@ -179,30 +187,129 @@ def is_absent(df: DataFrame, name: str) -> bool:
 
 
 def with_row_order(df: DataFrame) -> DataFrame:
-    """Add ``_ord`` from the physical layout when the export lacks it: shard
-    index (files in name order) in the high bits, row index within the shard
+    """Replace the places ``_file`` and ``_row`` of rows by an ``_ord`` made from them:
+    shard index (files in name order) in the high bits, row index within the shard
     in the low bits."""
-    if ORD in df.columns:
-        return df
-    located = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     # One row per shard, so this window stays small.
-    shards = located.select("_file").distinct().withColumn("_shard", F.row_number().over(Window.orderBy("_file")))
+    shards = df.select("_file").distinct().withColumn("_shard", F.row_number().over(Window.orderBy("_file")))
     order = F.col("_shard").cast("bigint") * F.lit(1 << 40) + F.col("_row")
-    return located.join(shards, "_file").withColumn(ORD, order).select(*df.columns, ORD)
+    return df.join(shards, "_file").withColumn(ORD, order).drop("_file", "_row", "_shard")
+
+
+# Shard groups by table path, with the listing they were found in. Footers are read
+# once per session unless files come, go or change.
+_GROUPS: dict[str, tuple[list, list[list[str]]]] = {}
+FOOTER_READERS = 16
+
+
+def shard_groups(spark: SparkSession, path: str) -> list[list[str]]:
+    """Paths of the table at ``path``, grouped so that all files of a group have the
+    same columns and types. Only the footers of a folder of shards are read, several
+    at a time."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    table = jvm.org.apache.hadoop.fs.Path(path)
+    fs = table.getFileSystem(conf)
+    if fs.getFileStatus(table).isFile():
+        return [[path]]
+    files = [x for x in fs.listStatus(table) if not x.getPath().getName().startswith(("_", "."))]
+    if len(files) < 2 or any(x.isDirectory() for x in files):
+        return [[path]]
+    listing = sorted((x.getPath().toString(), x.getLen(), x.getModificationTime()) for x in files)
+    known = _GROUPS.get(path)
+    if known is None or known[0] != listing:
+
+        def columns(file: str) -> str:
+            source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
+            reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+            try:
+                return reader.getFileMetaData().getSchema().toString()
+            finally:
+                reader.close()
+
+        names = [file for file, _, _ in listing]
+        groups = defaultdict(list)
+        with ThreadPoolExecutor(FOOTER_READERS) as pool:
+            for file, schema in zip(names, pool.map(columns, names)):
+                groups[schema].append(file)
+        known = _GROUPS[path] = listing, [[path]] if len(groups) == 1 else list(groups.values())
+    return known[1]
+
+
+def _as_text(df: DataFrame, name: str) -> Column:
+    """A column as text that reads back as the same number."""
+    value = F.col(f"`{name}`")
+    if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+        return shortest_decimal(value.cast("double"), smallest=-324, largest=308)
+    return value.cast("string")
+
+
+def append_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, with the columns of any of them. Where numbers of
+    several types meet, Spark widens them; other types meet as text."""
+    if len(parts) == 1:
+        return parts[0]
+    types, absent = defaultdict(set), defaultdict(lambda: True)
+    for df in parts:
+        for field in df.schema.fields:
+            gap = field.metadata.get(ABSENT, False)
+            absent[field.name] &= gap
+            if not gap:
+                types[field.name].add(field.dataType)
+    mixed = {name for name, found in types.items() if len(found) > 1 and not all(isinstance(x, T.NumericType) for x in found)}
+
+    def alike(df: DataFrame) -> DataFrame:
+        columns = []
+        for field in df.schema.fields:
+            value = F.col(f"`{field.name}`")
+            if field.name in mixed:
+                value = _as_text(df, field.name)
+            elif field.metadata.get(ABSENT, False) and len(types[field.name]) == 1:
+                value = F.lit(None).cast(next(iter(types[field.name])))
+            columns.append(value.alias(field.name))
+        return df.select(*columns)
+
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(alike, parts))
+    return rows.select(*[F.col(f"`{name}`").alias(name, metadata={ABSENT: True} if absent[name] else {}) for name in rows.columns])
+
+
+def _read_groups(spark: SparkSession, groups: Sequence[Sequence[str]], fields: Sequence[Field] | None, keep_extra: bool = False) -> DataFrame:
+    """Read groups of like files, conform each to ``fields`` if given, and append them."""
+    parts = [spark.read.parquet(*files) for files in groups]
+    ordered = all(ORD in df.columns for df in parts)
+    out = []
+    for df in parts:
+        place = [] if ordered else [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+        df = df if ordered else df.select(*[F.col(f"`{name}`") for name in df.columns if name != ORD], *place)
+        out.append(df if fields is None else conform(df, fields, keep_extra, keep=() if ordered else ("_file", "_row")))
+    return append_all(out) if ordered else with_row_order(append_all(out))
+
+
+def _table_groups(spark: SparkSession, root: str, name: str) -> list[list[str]]:
+    path = table_path(root, name)
+    if not _exists(spark, path):
+        raise MissingTableError(f"required table {name!r} not found at {path}")
+    return shard_groups(spark, path)
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a table as stored, with the columns of all its shards and ``_ord``
     guaranteed; missing tables raise."""
-    path = table_path(root, name)
-    if not _exists(spark, path):
-        raise MissingTableError(f"required table {name!r} not found at {path}")
-    return with_row_order(spark.read.option("mergeSchema", True).parquet(path))
+    return _read_groups(spark, _table_groups(spark, root, name), None)
 
 
 def read_table(spark: SparkSession, root: str, name: str, keep_extra: bool = False) -> DataFrame:
     """Read a registry table and conform it to its logical schema."""
-    return conform(read_raw(spark, root, name), TABLES[name], keep_extra)
+    return _read_groups(spark, _table_groups(spark, root, name), TABLES[name], keep_extra)
+
+
+def read_shards(spark: SparkSession, files: Sequence[str], name: str) -> DataFrame:
+    """The rows of some shards of a registry table, conformed to its logical schema.
+    Their place in the whole table is unknown, so they must carry ``_ord``."""
+    groups = [[file] for file in files]
+    for (file,) in groups:
+        if ORD not in spark.read.parquet(file).columns:
+            raise ValueError(f"{file} has no {ORD} column; shards that arrive one by one need it")
+    return _read_groups(spark, groups, TABLES[name])
 
 
 def load_tables(spark: SparkSession, root: str, names: Iterable[str] = REGISTRY_TABLES) -> dict[str, DataFrame]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.text import strip_ws
 from rxledger.session import output_path_for, utc_session
-from rxledger.streaming.sources import stream_table
+from rxledger.streaming.sources import for_each_load
 
 EVENT_COLUMNS = (
     "study_id",
@@ -102,14 +102,8 @@ def run_event_ingest(
     """Process every event shard available now, then stop. Re-running with the
     same checkpoint continues after the last committed batch."""
     with utc_session(spark):
-        events = stream_table(spark, root, "adverse_events", max_files_per_trigger).select(*EVENT_COLUMNS)
-        query = (
-            events.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, target, quarantine))
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        take_in = lambda rows, batch_id: ingest_batch(rows.select(*EVENT_COLUMNS), batch_id, target, quarantine)
+        for_each_load(spark, root, "adverse_events", take_in, checkpoint, max_files_per_trigger)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:

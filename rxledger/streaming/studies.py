@@ -13,21 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators import versions as ver
 from rxledger.session import output_path_for
-from rxledger.streaming.sources import stream_table
+from rxledger.streaming.sources import for_each_load
 
 
 def run_study_upsert(
     spark: SparkSession, root: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Merge every study shard available now into ``table``, then stop."""
-    studies = stream_table(spark, root, "studies", max_files_per_trigger)
-    query = (
-        studies.writeStream.foreachBatch(lambda df, bid: ver.upsert_state(df.sparkSession, df, table))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    for_each_load(spark, root, "studies", lambda rows, _: ver.upsert_state(spark, rows, table), checkpoint, max_files_per_trigger)
 
 
 def stream_study_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

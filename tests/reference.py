@@ -11,9 +11,9 @@ import duckdb
 from rxledger.plans import analytics, distributions, drug_table, reports, study_jobs, timelines, versions
 from rxledger.plans.sql import reference_sql
 from rxledger.sources.tables import ALL_TABLES
-from rxledger.streaming import events, monthly, studies
+from rxledger.streaming import alerts, corrections, events, monthly, studies
 
-JOB_MODULES = (study_jobs, drug_table, reports, analytics, distributions, timelines, versions, events, monthly, studies)
+JOB_MODULES = (study_jobs, drug_table, reports, analytics, distributions, timelines, versions, alerts, corrections, events, monthly, studies)
 
 
 def job(name):
@@ -38,7 +38,7 @@ def run_job(spark, name, root, scratch):
 def run_sql(name, root):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ALL_TABLES:
+    for t in (*ALL_TABLES, "event_reviews"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     cur = con.execute(reference_sql(name))
     cols = [d[0] for d in cur.description]

@@ -14,6 +14,7 @@ from rxledger.operators import adverse_events as ae
 from rxledger.operators import drugs as dr
 from rxledger.operators import studies as st
 from rxledger.operators import versions as ver
+from rxledger.operators.nearest import most_similar
 from rxledger.plans import analytics, approximate, dosing, drug_table, graph, incremental, models, patterns, reports, trials, versions
 from rxledger.sources.tables import REGISTRY_TABLES, load_tables, read_table
 
@@ -30,6 +31,52 @@ def test_incremental_refresh_equals_full_build(spark, data_root, scratch):
     assert refreshed.exceptAll(full.select(*refreshed.columns)).count() == 0
 
 
+def test_refresh_rewrites_only_buckets_of_changed_drugs(spark, data_root, scratch):
+    tables = load_tables(spark, f"{data_root}/sf0.001", REGISTRY_TABLES)
+    new = F.col("_ord") == tables["disposition"].agg(F.max("_ord")).scalar()
+    incremental.build_state(spark, tables | {"disposition": tables["disposition"].filter(~new)}, scratch)
+    before = ver.state_bucket_paths(spark, f"{scratch}/drug_table")
+    incremental.refresh(spark, tables, {"disposition": tables["disposition"].filter(new)}, scratch)
+    after = ver.state_bucket_paths(spark, f"{scratch}/drug_table")
+    assert set(before) == set(after) and 0 < sum(before[k] != after[k] for k in before) < len(before) / 2
+    full, refreshed = dr.drug_rollup(trials.enrich_trials(tables)), incremental.current_drug_table(spark, scratch)
+    assert refreshed.count() == full.count() and refreshed.exceptAll(full.select(*refreshed.columns)).count() == 0
+
+
+def test_similar_drugs_match_all_pairs(spark, data_root):
+    draw = np.random.default_rng(4)
+    # Made-up weights: three families with features of their own, and a common feature.
+    rows = [(f"d{k}", f"f{k % 3}-{x}", float(draw.integers(0, 9))) for k in range(150) for x in draw.choice(12, 5, replace=False)]
+    rows += [(f"d{k}", "common", 0.5) for k in range(0, 150, 2)] + [("none", "common", 0.0)]
+    found = most_similar(spark.createDataFrame(rows, "item string, feature string, weight double"), k=4, block_rows=20).collect()
+    names, features = sorted({r[0] for r in rows if r[2]}), sorted({r[1] for r in rows})
+    table = np.zeros((len(names), len(features)))
+    for item, feature, weight in rows:
+        if weight:
+            table[names.index(item), features.index(feature)] = weight
+    table /= np.linalg.norm(table, axis=1, keepdims=True)
+    cosine = table @ table.T
+    np.fill_diagonal(cosine, -1)
+    for at, name in enumerate(names):
+        own = sorted((r for r in found if r.item == name), key=lambda r: r.rank)
+        best = [x for x in sorted(cosine[at], reverse=True)[:4] if x > 1e-12]
+        assert [r.rank for r in own] == list(range(1, len(best) + 1)) and len({r.neighbour for r in own} - {name}) == len(best)
+        assert np.allclose([r.similarity for r in own], best)
+        assert np.allclose([cosine[at, names.index(r.neighbour)] for r in own], best)
+
+
+def test_similar_drugs_weigh_rare_events(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    total, _, events, pairs = analytics.drug_event_counts(spark, root)
+    studies = {r.event_name: r.event_studies for r in events.collect()}
+    n, profile = spark.range(1).select(total).first()[0], {}
+    for r in pairs.collect():
+        profile.setdefault(r.drug_name, {})[r.event_name] = r.a_studies * math.log(n / studies[r.event_name])
+    for r in analytics.similar_drugs_by_events(spark, root).collect():
+        a, b = profile[r.drug_name], profile[r.similar_drug]
+        assert math.isclose(r.similarity, sum(w * b.get(e, 0) for e, w in a.items()) / math.hypot(*a.values()) / math.hypot(*b.values()), abs_tol=1e-9)
+
+
 def test_enrichment_keeps_every_named_drug_row(spark, data_root):
     tables = load_tables(spark, f"{data_root}/odd")
     named = dr.clean_drug_identity(tables["drugs"]).count()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from rxledger.operators import versions as ver
+from rxledger.streaming.alerts import read_alerts, run_signal_alerts
+from rxledger.streaming.corrections import run_corrections
 from rxledger.streaming.events import read_ingested, run_event_ingest
 from rxledger.streaming.monthly import run_monthly_counts
 from rxledger.streaming.studies import run_study_upsert
@@ -107,6 +109,48 @@ def test_study_upsert_keeps_newest_version(spark, scratch):
     assert state == {"s1": ("COMPLETED", 2), "s2": ("TERMINATED", 5)}
 
 
+def _event(study, name, ord_, serious=None, posted=None):
+    return (study, name, None, None, None, None, serious, posted or _ts(2020, 1, ord_), ord_)
+
+
+def test_alerts_stand_from_the_third_study_on(spark, scratch):
+    tables, state, ckpt = f"{scratch}/tables", f"{scratch}/state", f"{scratch}/ckpt"
+    # Made-up drugs: four studies of Aspirin, one also lists Zinc.
+    drugs = [(f"s{k}", " aspirin ", k) for k in (1, 2, 3, 4)] + [("s1", "ASPIRIN", 5), ("s2", "zinc", 6), ("s9", "", 7), (None, "zinc", 8)]
+    spark.createDataFrame(drugs, "study_id string, drug_name string, _ord long").write.parquet(f"{tables}/drugs.parquet")
+    run = lambda: run_signal_alerts(spark, tables, state, ckpt, max_files_per_trigger=1)
+    found = lambda: sorted((r.drug_name, r.event_name, r.alert_ord, r.alert_study_id) for r in read_alerts(spark, state).collect())
+
+    _write_shard(spark, [_event("s1", "nausea", 1), _event("s1", "NAUSEA", 2), _event("s2", "Nausea ", 3), _event("s2", "rash", 4), _event(None, "nausea", 5)], EVENT_SCHEMA, tables, "adverse_events", 1)
+    run()
+    assert found() == []
+    _write_shard(spark, [_event("s1", "nausea", 6), _event("s4", "nausea", 8, posted=_ts(2001, 1, 1)), _event("s3", "nausea", 9)], EVENT_SCHEMA, tables, "adverse_events", 2)
+    run()
+    assert found() == [("Aspirin", "Nausea", 8, "s4")]
+    # A later shard with a smaller order number finds all places taken.
+    _write_shard(spark, [_event("s3", "nausea", 7), _event("s3", "rash", 10), _event("s4", "rash", 11)], EVENT_SCHEMA, tables, "adverse_events", 3)
+    run()
+    run()
+    assert found() == [("Aspirin", "Nausea", 8, "s4"), ("Aspirin", "Rash", 11, "s4")]
+
+
+def test_corrections_match_whichever_side_comes_first(spark, scratch):
+    tables, out, ckpt = f"{scratch}/tables", f"{scratch}/out", f"{scratch}/ckpt"
+    reviews = lambda rows, shard: _write_shard(spark, [(k, *row) for k, row in enumerate(rows, 10 * shard)], "_ord long, event_ord long, confirmed_serious boolean", tables, "event_reviews", shard)
+    run = lambda: run_corrections(spark, tables, out, ckpt, max_files_per_trigger=1)
+    found = lambda: sorted((r.event_ord, r.study_id, r.reported_serious, r.confirmed_serious) for r in spark.read.parquet(out).collect())
+
+    _write_shard(spark, [_event("s1", "a", 1, "yes"), _event("s1", "b", 2, None), _event(None, "c", 3, "no")], EVENT_SCHEMA, tables, "adverse_events", 1)
+    reviews([(1, False), (2, False), (5, True), (3, None)], 1)
+    run()
+    assert found() == [(1, "s1", True, False)]
+    _write_shard(spark, [_event("s2", "d", 5, "0"), _event("s2", "e", 6, "Y")], EVENT_SCHEMA, tables, "adverse_events", 2)
+    reviews([(6, True), (99, True)], 2)
+    run()
+    run()
+    assert found() == [(1, "s1", True, False), (5, "s2", False, True)]
+
+
 def test_sinks_refuse_to_replace_foreign_folders(spark, scratch):
     import os
 
