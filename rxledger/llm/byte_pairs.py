@@ -49,6 +49,12 @@ class Codec:
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         return self._ids(block)
 
+    def forget(self) -> None:
+        """Give back the memory of pieces and states. Idle workers outlive their task,
+        and later stages need the room."""
+        self._ids.forget()
+        self._transducer.forget()
+
     def decode(self, ids: list[int]) -> Iterator[str]:
         """The text of ``ids`` in parts of bounded size."""
         stream = StreamDecoder(self.tokens)
@@ -81,6 +87,7 @@ def encode_texts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
                 ids, starts = encoder.encode(block)
                 lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, len(lists)), lists], ["doc_id", "token_ids"])
+        encoder.forget()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, token_ids array<int>")
 

@@ -187,3 +187,6 @@ class PieceIds:
         lengths = sizes[found.codes]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         return pool[gather((np.cumsum(sizes) - sizes)[found.codes], lengths)], ends[found.row_starts]
+
+    def forget(self) -> None:
+        self._known = {}

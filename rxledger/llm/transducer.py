@@ -54,6 +54,12 @@ class Transducer:
         self._states: dict[tuple, _State] = {}
         self._start = self._state(((b"", None, ()),))
 
+    def forget(self) -> None:
+        """Drop all states and what was worked out for them."""
+        self._reset()
+        self._edges_of.cache_clear()
+        self._adjacent.cache_clear()
+
     def _state(self, paths: tuple) -> _State:
         state = self._states.get(paths)
         if state is None:
