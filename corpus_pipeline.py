@@ -3,7 +3,8 @@
 Each stage takes the session, the documents the stage before it kept, and the folder
 of input tables. All but the last return documents with the columns they came with.
 Rows without an id are never dropped as duplicates, since nothing tells them apart
-from rows that are meant to repeat.
+from rows that are meant to repeat. Rows that share an id but not the text are
+documents of their own.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     kept = near_duplicates.near_duplicates(docs).filter("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return named.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
