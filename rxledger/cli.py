@@ -30,11 +30,11 @@ from rxledger.plans import (
 )
 from rxledger.session import build_session
 from rxledger.sources.sinks import write_parquet
-from rxledger.streaming import events, monthly, studies
+from rxledger.streaming import alerts, corrections, events, monthly, studies
 
 _MODULES = (
     study_jobs, drug_table, reports, distributions, analytics, timelines, dosing, patterns, search, versions, approximate, graph, models,
-    events, monthly, studies,
+    events, monthly, studies, alerts, corrections,
 )
 
 
@@ -45,8 +45,8 @@ def jobs() -> dict[str, object]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith(("_", "run_")):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            signature = inspect.signature(fn)
+            if [*signature.parameters][:2] == ["spark", "root"] and signature.return_annotation == "DataFrame":
                 found[name] = fn
     return dict(sorted(found.items()))
 

@@ -38,47 +38,51 @@ def event_rows(events: DataFrame) -> DataFrame:
     )
 
 
+def truncated(grade: str) -> Column:
+    """The whole part of a number, however large."""
+    return F.when(F.col(grade) < 0, F.ceil(grade)).otherwise(F.floor(grade))
+
+
+def event_cells(rows: DataFrame) -> DataFrame:
+    """Event rows of each study counted by cleaned name and whole grade: ``_n`` rows,
+    ``_s`` serious ones, first at ``_o``. The rows are combined before they travel, so
+    even a study with a large share of all events becomes a few rows here, and all
+    cells of a study lie together for what is computed next."""
+    return (
+        rows.filter(F.col("study_id").isNotNull())
+        .groupBy("study_id", "ae_name_clean", truncated("severity_grade").alias("_g"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("is_serious").cast("long")).alias("_s"), F.min("_ord").alias("_o"))
+        .repartition("study_id")
+    )
+
+
 def study_event_names(rows: DataFrame, cap: int = vocab.STUDY_EVENT_NAME_CAP) -> DataFrame:
     """First ``cap`` distinct cleaned names per study in row order, and the
     uncapped number of distinct names."""
-    firsts = (
-        rows.filter(F.col("study_id").isNotNull())
-        .groupBy("study_id", "ae_name_clean")
-        .agg(F.min("_ord").alias("_o"))
-    )
-    counts = firsts.groupBy("study_id").agg(F.count("ae_name_clean").alias("ae_count"))
+    return _names(event_cells(rows), cap)
+
+
+def _names(cells: DataFrame, cap: int = vocab.STUDY_EVENT_NAME_CAP) -> DataFrame:
+    firsts = cells.groupBy("study_id", "ae_name_clean").agg(F.min("_o").alias("_o"))
     w = Window.partitionBy("study_id").orderBy(F.col("ae_name_clean").isNull(), F.col("_o"))
-    lists = (
+    item = F.when(F.col("ae_name_clean").isNotNull() & (F.col("_r") <= cap), F.struct("_o", F.col("ae_name_clean").alias("v")))
+    # Items beyond the cap are null, and collect_list leaves nulls out.
+    return (
         firsts.withColumn("_r", F.row_number().over(w))
-        .filter(F.col("_r") <= cap)
         .groupBy("study_id")
-        .agg(
-            F.array_sort(
-                F.collect_list(
-                    F.when(F.col("ae_name_clean").isNotNull(), F.struct("_o", F.col("ae_name_clean").alias("v")))
-                )
-            ).alias("_l")
-        )
-        .select("study_id", F.array_join(F.transform("_l", lambda e: e["v"]), "; ").alias("adverse_event_names"))
+        .agg(F.array_sort(F.collect_list(item)).alias("_l"), F.count("ae_name_clean").alias("ae_count"))
+        .select("study_id", F.array_join(F.transform("_l", lambda e: e["v"]), "; ").alias("adverse_event_names"), "ae_count")
     )
-    return lists.join(counts, "study_id")
-
-
-def truncated(grade: str) -> Column:
-    """The whole part of a number, however large."""
-    return F.when(F.col(grade) < 0, F.ceil(grade)).otherwise(F.floor(grade))
 
 
 def study_grade_stats(rows: DataFrame) -> DataFrame:
     """Per study: JSON histogram of rows per truncated grade, serious row count
-    and the high-grade flag. Rows are first combined per (study, grade), so the
-    per-study step sees one row per distinct grade."""
-    by_grade = (
-        rows.filter(F.col("study_id").isNotNull())
-        .withColumn("_g", truncated("severity_grade"))
-        .groupBy("study_id", "_g")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("is_serious").cast("long")).alias("_s"))
-    )
+    and the high-grade flag."""
+    return _grade_stats(event_cells(rows))
+
+
+def _grade_stats(cells: DataFrame) -> DataFrame:
+    by_grade = cells.groupBy("study_id", "_g").agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
     hist = F.array_sort(F.collect_list(F.when(F.col("_g").isNotNull(), F.struct("_g", "_n"))))
     entries = F.transform(hist, lambda e: F.struct(F.concat(F.lit("grade_"), e["_g"].cast("string")), e["_n"]))
     return by_grade.groupBy("study_id").agg(
@@ -129,12 +133,12 @@ def study_event_profile(events: DataFrame, with_organ: bool = False, rows: DataF
     primary organ system voted from the listed names. ``rows`` may hold the
     event facts already computed (see ``staged_event_rows``).
 
-    The organ vote reads the same names table the profile joins, so Spark
-    computes the names once and reuses its shuffle output for both.
+    Names, grades and the organ vote all read the same cells, so Spark shuffles the
+    events once, already combined, and reuses that for each of them.
     """
     rows = event_rows(events) if rows is None else rows
-    stats = study_grade_stats(rows)
-    names = study_event_names(rows)
+    cells = event_cells(rows)
+    stats, names = _grade_stats(cells), _names(cells)
     out = stats.join(names, "study_id", "left").join(study_top_events(rows), "study_id", "left")
     cols = [
         "study_id",

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxledger.session import stage_table
+
 SLICE_SIZE = 256
 
 
@@ -27,7 +29,7 @@ def group_products(left: DataFrame, right: DataFrame, group: str, slice_size: in
     Both are read twice, once to find the large groups, so pass tables that are
     cheap to read again.
     """
-    large = _slices(left, group, "_m", slice_size).join(_slices(right, group, "_n", slice_size), group, "full")
+    large = stage_table(_slices(left, group, "_m", slice_size).join(_slices(right, group, "_n", slice_size), group, "full"))
 
     def placed(df: DataFrame, own: str, other: str, own_slices: str, other_slices: str) -> DataFrame:
         columns = [c for c in df.columns if c != group]

@@ -1,20 +1,20 @@
 """Profiles, validation and coverage reports as DataFrames.
 
-Each report is one aggregate over the table it describes: per-column counts
-are computed together in a single pass and turned into one row per column
-with ``inline``, so a wide table is scanned once, not once per column.
+Fill rates of all columns are one aggregate over the table, turned into one row per
+column with ``inline``. Profiles, which count distinct values exactly, take one column
+at a time: a row is then never copied once per column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxledger import vocab
-from rxledger.functions.aggregates import first_non_null
 from rxledger.functions.text import round_half_even
 from rxledger.operators.drugs import EXTRA_SOURCES, GOLD_SOURCES, LITERATURE
 
@@ -50,46 +50,33 @@ def _non_missing(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
+def profile_column(df: DataFrame, field: T.StructField, order: str = "_ord") -> DataFrame:
+    """One row about one column: rows, filled rows, exact distinct values, type, and
+    the first value in row order as text cut to 100 characters. Only that column and
+    the order are read, and equal values are combined before they travel."""
+    value = _non_missing(F.col(f"`{field.name}`"), field.dataType)
+    values = df.groupBy(value.alias("v")).agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("first"))
+    filled = F.col("v").isNotNull()
+    return values.agg(
+        F.lit(field.name).alias("column_name"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).alias("filled"),
+        F.count("v").alias("distinct_count"),
+        F.lit(field.dataType.simpleString()).alias("data_type"),
+        F.substring(F.min_by(_as_text(F.col("v"), field.dataType), F.when(filled, F.col("first"))), 1, 100).alias("sample_value"),
+    )
+
+
 def profile_table(df: DataFrame, name: str, order: str = "_ord") -> DataFrame:
     """One row per column: row count, null percentage (one decimal, NaN counts
     as null), exact distinct non-null count, Spark type name and the first
     non-null value in row order as text cut to 100 characters."""
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = _non_missing(F.col(f"`{f.name}`"), f.dataType)
-        aggs += [
-            F.count(c).alias(f"_n{i}"),
-            F.count_distinct(c).alias(f"_d{i}"),
-            first_non_null(_as_text(c, f.dataType), order).alias(f"_s{i}"),
-        ]
-    stats = df.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col(f"_n{i}").alias("filled"),
-                F.col(f"_d{i}").alias("distinct_count"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.substring(F.col(f"_s{i}"), 1, 100).alias("sample_value"),
-            )
-            for i, f in enumerate(fields)
-        ]
-    )
-    rows = stats.select("_rows", F.inline(entries))
+    rows = reduce(DataFrame.unionByName, [profile_column(df, field, order) for field in df.schema.fields])
     null_pct = F.when(
-        F.col("_rows") > 0,
-        round_half_even((F.col("_rows") - F.col("filled")) * F.lit(100.0) / F.col("_rows"), 1),
-    )
-    return rows.select(
-        F.lit(name).alias("table_name"),
-        "column_name",
-        F.col("_rows").alias("row_count"),
-        null_pct.alias("null_pct"),
-        "distinct_count",
-        "data_type",
-        "sample_value",
+        F.col("row_count") > 0,
+        round_half_even((F.col("row_count") - F.col("filled")) * F.lit(100.0) / F.col("row_count"), 1),
     )
+    return rows.select(F.lit(name).alias("table_name"), "column_name", "row_count", null_pct.alias("null_pct"), "distinct_count", "data_type", "sample_value")
 
 
 def value_distribution(df: DataFrame, column: str, k: int | None = None) -> DataFrame:

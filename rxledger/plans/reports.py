@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -100,30 +101,64 @@ def validate_and_export(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(f"{base}/issues")
 
 
-def stage_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, distinct drugs and studies, filled and true counts per build stage."""
+def stage_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the main build stages as tables and report on each: rows, rows dropped,
+    distinct drugs and studies, filled and true counts. The counts read the columns
+    they need from the written tables, so no stage is computed just to be counted."""
+    base = out or output_path_for(spark, "stages", root)
     t = load_tables(spark, root)
-    drugs = dr.clean_drug_identity(t["drugs"])
-    flat = trials.flatten_trials(t)
-    enriched = trials.enrich_trials(t)
-    return (
-        qa.stage_metrics("flatten_trials", flat, ["disease_indications", "intervention_descriptions", "pmid_or_doi"])
-        .unionByName(
-            qa.stage_metrics(
-                "clean_drug_identity", drugs, ["rx_normalized_name", "drugbank_id_clean"],
-                ["fda_approved", "ema_approved", "pmda_approved"], rows_before=t["drugs"],
-            )
-        )
-        .unionByName(
-            qa.stage_metrics(
-                "enrich_trials",
-                enriched,
-                ["trial_phase", "current_status", "age_range", "sample_size", "dose_amount", "route",
-                 "frequency", "adverse_event_names", "primary_toxic_organ_system", "pmid_or_doi"],
-                ["is_combination", "high_grade_toxicity_present"],
-            )
-        )
-    )
+    stages = {"flatten_trials": trials.flatten_trials(t), "clean_drug_identity": dr.clean_drug_identity(t["drugs"]), "enrich_trials": trials.enrich_trials(t)}
+    for name, df in stages.items():
+        write_parquet(df, f"{base}/{name}")
+    written = {name: spark.read.parquet(f"{base}/{name}") for name in stages}
+    parts = [
+        qa.stage_metrics("flatten_trials", written["flatten_trials"], ["disease_indications", "intervention_descriptions", "pmid_or_doi"]),
+        qa.stage_metrics(
+            "clean_drug_identity", written["clean_drug_identity"], ["rx_normalized_name", "drugbank_id_clean"],
+            ["fda_approved", "ema_approved", "pmda_approved"], rows_before=t["drugs"],
+        ),
+        qa.stage_metrics(
+            "enrich_trials", written["enrich_trials"],
+            ["trial_phase", "current_status", "age_range", "sample_size", "dose_amount", "route",
+             "frequency", "adverse_event_names", "primary_toxic_organ_system", "pmid_or_doi"],
+            ["is_combination", "high_grade_toxicity_present"],
+        ),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stage_row_counts(spark: SparkSession, root: str, n: int = vocab.TARGET_DRUG_COUNT) -> DataFrame:
+    """Rows that enter and leave every stage of the drug table run, and how many each
+    stage drops from the drug rows (``main``) or from a table it joins to them. A joined
+    row is dropped when no drug row has its study; of a study's versions only the first
+    is used."""
+    drugs = read_table(spark, root, "drugs").select("study_id", clean.clean_drug_name("drug_name").alias("name"))
+    main = stage_table(drugs.agg(F.count(F.lit(1)).alias("listed"), F.count("name").alias("named"), F.count_distinct("name").alias("drugs")))
+    listed, named, names = (main.select(c).scalar() for c in ("listed", "named", "drugs"))
+    chosen, none = F.least(names, F.lit(n)), F.lit(0).cast("long")
+    steps = [
+        ("flatten", listed, none, listed),
+        ("identity", listed, listed - named, named),
+        *[(stage, named, none, named) for stage in ("trial", "event", "cohort", "dosage", "toxicity")],
+        ("rollup", named, none, names),
+        ("select", names, names - chosen, chosen),
+        ("export", chosen, none, chosen),
+    ]
+    columns = ("stage", "table_name", "rows_in", "rows_dropped", "rows_out")
+    entry = lambda stage, *counts: F.struct(*[c.alias(name) for c, name in zip((F.lit(stage), F.lit("main"), *counts), columns)])
+    parts = [spark.range(1).select(F.inline(F.array(*[entry(*step) for step in steps])))]
+
+    by_study = stage_table(drugs.filter("study_id is not null").groupBy("study_id").agg((F.count("name") > 0).alias("named")))
+    joined = [("flatten", table, listed) for table in ("studies", "conditions", "disposition", "relations")]
+    for stage, table, rows_out in [*joined, ("event", "adverse_events", named), ("cohort", "studies", named)]:
+        # One row per study, with its number of rows, before matching.
+        rows = read_table(spark, root, table).groupBy("study_id").agg(F.count(F.lit(1)).alias("rows"))
+        met = F.col("named").isNotNull() if stage == "flatten" else F.coalesce("named", F.lit(False))
+        used = F.sum(F.when(met, F.lit(1) if table == "studies" else F.col("rows")))
+        total = F.coalesce(F.sum("rows"), none)
+        counts = rows.join(by_study, "study_id", "left").agg(total.alias("rows_in"), (total - F.coalesce(used, none)).alias("rows_dropped"))
+        parts.append(counts.select(F.lit(stage).alias("stage"), F.lit(table).alias("table_name"), "rows_in", "rows_dropped", rows_out.alias("rows_out")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def study_link_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -196,42 +197,56 @@ def with_row_order(df: DataFrame) -> DataFrame:
     return df.join(shards, "_file").withColumn(ORD, order).drop("_file", "_row", "_shard")
 
 
-# Shard groups by table path, with the listing they were found in. Footers are read
-# once per session unless files come, go or change.
-_GROUPS: dict[str, tuple[list, list[list[str]]]] = {}
+class ShardGroup(NamedTuple):
+    """Files of a table that have the same columns and types."""
+
+    files: list[str]
+    schema: T.StructType
+
+
+# What is known of each table path, with the file listing it was found in. Footers are
+# read once per session unless files come, go or change.
+_KNOWN: dict[str, tuple[list, list[ShardGroup]]] = {}
 FOOTER_READERS = 16
 
 
-def shard_groups(spark: SparkSession, path: str) -> list[list[str]]:
-    """Paths of the table at ``path``, grouped so that all files of a group have the
-    same columns and types. Only the footers of a folder of shards are read, several
-    at a time."""
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    table = jvm.org.apache.hadoop.fs.Path(path)
-    fs = table.getFileSystem(conf)
+def _listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of the data files at ``path``; nested folders count as one."""
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.getFileStatus(table).isFile():
-        return [[path]]
-    files = [x for x in fs.listStatus(table) if not x.getPath().getName().startswith(("_", "."))]
-    if len(files) < 2 or any(x.isDirectory() for x in files):
-        return [[path]]
-    listing = sorted((x.getPath().toString(), x.getLen(), x.getModificationTime()) for x in files)
-    known = _GROUPS.get(path)
-    if known is None or known[0] != listing:
-
-        def columns(file: str) -> str:
-            source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
-            reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
-            try:
-                return reader.getFileMetaData().getSchema().toString()
-            finally:
-                reader.close()
-
-        names = [file for file, _, _ in listing]
+        files = [fs.getFileStatus(table)]
+    else:
+        files = [x for x in fs.listStatus(table) if not x.getPath().getName().startswith(("_", "."))]
+    nested = any(x.isDirectory() for x in files)
+    return [] if nested else sorted((x.getPath().toString(), x.getLen(), x.getModificationTime()) for x in files)
+
+
+def _footer_columns(spark: SparkSession, file: str) -> str:
+    """The column names and types in a Parquet file's footer, as text."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        return reader.getFileMetaData().getSchema().toString()
+    finally:
+        reader.close()
+
+
+def shard_groups(spark: SparkSession, path: str) -> list[ShardGroup]:
+    """The table at ``path`` in groups of like files. Only footers are read, several at
+    a time."""
+    listing = _listing(spark, path)
+    known = _KNOWN.get(path)
+    if known is None or known[0] != listing or not listing:
         groups = defaultdict(list)
-        with ThreadPoolExecutor(FOOTER_READERS) as pool:
-            for file, schema in zip(names, pool.map(columns, names)):
-                groups[schema].append(file)
-        known = _GROUPS[path] = listing, [[path]] if len(groups) == 1 else list(groups.values())
+        if len(listing) > 1:
+            names = [file for file, _, _ in listing]
+            with ThreadPoolExecutor(FOOTER_READERS) as pool:
+                for file, columns in zip(names, pool.map(lambda file: _footer_columns(spark, file), names)):
+                    groups[columns].append(file)
+        files = list(groups.values()) if len(groups) > 1 else [[path]]
+        known = _KNOWN[path] = listing, [ShardGroup(own, spark.read.parquet(*own).schema) for own in files]
     return known[1]
 
 
@@ -272,9 +287,9 @@ def append_all(parts: Sequence[DataFrame]) -> DataFrame:
     return rows.select(*[F.col(f"`{name}`").alias(name, metadata={ABSENT: True} if absent[name] else {}) for name in rows.columns])
 
 
-def _read_groups(spark: SparkSession, groups: Sequence[Sequence[str]], fields: Sequence[Field] | None, keep_extra: bool = False) -> DataFrame:
+def _read_groups(spark: SparkSession, groups: Sequence[ShardGroup], fields: Sequence[Field] | None, keep_extra: bool = False) -> DataFrame:
     """Read groups of like files, conform each to ``fields`` if given, and append them."""
-    parts = [spark.read.parquet(*files) for files in groups]
+    parts = [spark.read.schema(group.schema).parquet(*group.files) for group in groups]
     ordered = all(ORD in df.columns for df in parts)
     out = []
     for df in parts:
@@ -284,7 +299,7 @@ def _read_groups(spark: SparkSession, groups: Sequence[Sequence[str]], fields: S
     return append_all(out) if ordered else with_row_order(append_all(out))
 
 
-def _table_groups(spark: SparkSession, root: str, name: str) -> list[list[str]]:
+def _table_groups(spark: SparkSession, root: str, name: str) -> list[ShardGroup]:
     path = table_path(root, name)
     if not _exists(spark, path):
         raise MissingTableError(f"required table {name!r} not found at {path}")
@@ -305,10 +320,10 @@ def read_table(spark: SparkSession, root: str, name: str, keep_extra: bool = Fal
 def read_shards(spark: SparkSession, files: Sequence[str], name: str) -> DataFrame:
     """The rows of some shards of a registry table, conformed to its logical schema.
     Their place in the whole table is unknown, so they must carry ``_ord``."""
-    groups = [[file] for file in files]
-    for (file,) in groups:
-        if ORD not in spark.read.parquet(file).columns:
-            raise ValueError(f"{file} has no {ORD} column; shards that arrive one by one need it")
+    groups = [ShardGroup([file], spark.read.parquet(file).schema) for file in files]
+    for group in groups:
+        if ORD not in group.schema.names:
+            raise ValueError(f"{group.files[0]} has no {ORD} column; shards that arrive one by one need it")
     return _read_groups(spark, groups, TABLES[name])
 
 

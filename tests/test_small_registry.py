@@ -143,6 +143,33 @@ def test_coverage(spark, root):
     assert stages["clean_drug_identity"] == (4, 3, 3, 1) and stages["enrich_trials"] == (4, 3, 3, 0)
 
 
+def test_rows_through_the_stages(spark, root):
+    found = {(r.stage, r.table_name): (r.rows_in, r.rows_dropped, r.rows_out) for r in reports.stage_row_counts(spark, root, n=2).collect()}
+    assert found == {
+        ("flatten", "main"): (5, 0, 5), ("flatten", "studies"): (2, 0, 5), ("flatten", "conditions"): (5, 0, 5),
+        ("flatten", "disposition"): (4, 0, 5), ("flatten", "relations"): (2, 0, 5), ("identity", "main"): (5, 1, 4),
+        ("trial", "main"): (4, 0, 4), ("event", "main"): (4, 0, 4), ("event", "adverse_events"): (3, 0, 4),
+        ("cohort", "main"): (4, 0, 4), ("cohort", "studies"): (2, 0, 4), ("dosage", "main"): (4, 0, 4), ("toxicity", "main"): (4, 0, 4),
+        ("rollup", "main"): (4, 0, 3), ("select", "main"): (3, 1, 2), ("export", "main"): (2, 0, 2),
+    }
+
+
+def test_rows_that_meet_no_drug_are_counted(spark, scratch):
+    # Made-up tables: study s2 has only a placebo, s3 no drug at all, s1 two versions.
+    tables = {
+        "drugs": ("study_id string, drug_name string", [("s1", "zinc"), ("s2", "placebo"), (None, "iron")]),
+        "studies": ("study_id string", [("s1",), ("s1",), ("s2",), ("s3",)]),
+        **{name: ("study_id string", [("s1",), ("s2",), ("s3",), (None,)]) for name in ("conditions", "disposition", "relations", "adverse_events")},
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame([(*row, k) for k, row in enumerate(rows)], f"{schema}, _ord long").write.parquet(f"{scratch}/{name}.parquet")
+    found = {(r.stage, r.table_name): (r.rows_in, r.rows_dropped, r.rows_out) for r in reports.stage_row_counts(spark, scratch).collect() if r.table_name != "main"}
+    assert found == {
+        ("flatten", "studies"): (4, 2, 3), ("flatten", "conditions"): (4, 2, 3), ("flatten", "disposition"): (4, 2, 3),
+        ("flatten", "relations"): (4, 2, 3), ("event", "adverse_events"): (4, 3, 2), ("cohort", "studies"): (4, 3, 2),
+    }
+
+
 def test_distributions(spark, root):
     rates = {(r.stage, r.field): (r.filled, r.total, r.pct) for r in distributions.enrichment_fill_rates(spark, root).collect()}
     assert len(rates) == 19
