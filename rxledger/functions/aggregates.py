@@ -28,6 +28,34 @@ def first_non_null(value: Column | str, order: Column | str = "_ord") -> Column:
     return F.min_by(v, F.when(v.isNotNull(), _col(order)))
 
 
+def first_distinct_texts(df: DataFrame, key: str, fields: Sequence[tuple[str, str, int, str]], order: str = "_ord") -> DataFrame:
+    """Like ``first_distinct`` with ``empty=None``, for many long texts per row.
+
+    Which rows hold the first values is decided on hashes of the texts. Only then are
+    the texts read, and only from rows that won a place: at most the sum of all caps
+    per key. Rows with an equal ``order`` must be copies, and ``df`` cheap to read twice.
+    A text is told from others of its key by 128 bits.
+    """
+    marks = [
+        F.struct(F.lit(i).alias("f"), F.col(src).isNull().alias("gap"), F.xxhash64(src).alias("a"), F.xxhash64(F.lit(i), src).alias("b"))
+        for i, (src, _, _, _) in enumerate(fields)
+    ]
+    stacked = df.select(key, F.col(order).alias("_o"), F.explode(F.array(*marks)).alias("_m")).select(key, "_o", "_m.*")
+    firsts = stacked.groupBy(key, "f", "gap", "a", "b").agg(F.min("_o").alias("_o"))
+    caps = [cap for _, _, cap, _ in fields]
+    place = F.row_number().over(Window.partitionBy(key, "f").orderBy("gap", "_o"))
+    # The literal bound lets Spark limit groups below the shuffle.
+    ranked = firsts.withColumn("_r", place).filter((F.col("_r") <= max(caps)) & (F.col("_r") <= F.element_at(F.array(*map(F.lit, caps)), F.col("f") + 1)))
+    won = ranked.groupBy("_o").agg(F.collect_set("f").alias("_won"))
+    rows = df.select(key, F.col(order).alias("_o"), *dict.fromkeys(src for src, _, _, _ in fields)).join(won, "_o")
+    lists = []
+    for i, (src, out, _, sep) in enumerate(fields):
+        value = F.when(F.array_contains("_won", i) & F.col(src).isNotNull(), F.struct("_o", F.col(src).cast("string").alias("v")))
+        values = F.transform(F.array_sort(F.collect_set(value)), lambda x: x["v"])
+        lists.append(F.when(F.size(values) > 0, F.array_join(values, sep)).alias(out))
+    return rows.groupBy(key).agg(*lists)
+
+
 def first_distinct(
     df: DataFrame,
     keys: Sequence[str],

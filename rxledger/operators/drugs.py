@@ -3,7 +3,8 @@
 The roll-up groups by the cleaned drug name, a key with heavy skew (a few
 names cover a large share of all rows). Scalar columns use partial aggregates
 (``min_by``, ``bool_or``, ``sum``, ``mode``) that combine on the map side;
-the order-dependent list columns use the bounded ``first_distinct`` form.
+the order-dependent list columns are chosen by hashes of their texts, which are
+read for the chosen rows only.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rxledger import vocab
 from rxledger.functions import clean
-from rxledger.functions.aggregates import first_distinct, first_non_null
+from rxledger.functions.aggregates import first_distinct_texts, first_non_null
 from rxledger.functions.text import one_decimal, strip_ws
 
 # Columns of the gold drug table in published order, each with the registry table
@@ -141,7 +142,7 @@ def drug_scalars(trials: DataFrame) -> DataFrame:
 
 def drug_lists(trials: DataFrame, caps=vocab.DRUG_LIST_CAPS) -> DataFrame:
     """Per drug: first N distinct per-study values in drug row order for each list column."""
-    return first_distinct(trials, ["drug_name"], [(src, out, cap, "; ") for src, out, cap in caps], empty=None)
+    return first_distinct_texts(trials, "drug_name", [(src, out, cap, "; ") for src, out, cap in caps])
 
 
 def completeness_score(df: DataFrame, fields=COMPLETENESS_FIELDS) -> F.Column:

@@ -72,3 +72,27 @@ def event_study_status(spark: SparkSession, root: str) -> DataFrame:
     e = read_table(spark, root, "adverse_events").select("_ord", "study_id", "posted_at").alias("e")
     in_force = (F.col("e.posted_at") >= F.col("v.version_from")) & (F.col("v.until").isNull() | (F.col("e.posted_at") < F.col("v.until")))
     return e.join(v, (F.col("e.study_id") == F.col("v.study_id")) & in_force, "left").select("e._ord", "e.study_id", "e.posted_at", "current_status", "version_from")
+
+
+def registry_status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How many studies had each status at the end of every month, as the registry
+    stood then. Only changes are counted, then summed up over the months, so a study
+    costs no row in months without an update."""
+    studies = read_table(spark, root, "studies").filter("study_id is not null")
+    with utc_session(spark):
+        month = F.date_trunc("month", "last_update").alias("month_start")
+        latest = F.max_by(clean.normalize_status("status"), F.struct("last_update", "_ord")).alias("current_status")
+        states = studies.groupBy("study_id", month).agg(latest)
+        own = Window.partitionBy("study_id").orderBy("month_start")
+        entered = F.struct(F.col("current_status").alias("status"), F.lit(1).alias("n"))
+        left = F.when(F.row_number().over(own) > 1, F.struct(F.lag("current_status").over(own).alias("status"), F.lit(-1).alias("n")))
+        moves = states.select("month_start", F.array(entered, left).alias("moves")).select("month_start", F.explode("moves").alias("m")).filter("m is not null")
+        changes = moves.groupBy("month_start", F.col("m.status").alias("current_status")).agg(F.sum("m.n").alias("n"))
+        # From here on there is one row per status and month.
+        last = studies.agg(F.max(month)).scalar()
+        months = changes.groupBy("current_status").agg(F.min("month_start").alias("first"))
+        months = months.select("current_status", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month_start"))
+        every = changes.unionByName(months.withColumn("n", F.lit(0))).groupBy("month_start", "current_status").agg(F.sum("n").alias("n"))
+        so_far = Window.partitionBy("current_status").orderBy("month_start")
+        counted = every.withColumn("num_studies", F.sum("n").over(so_far))
+        return counted.filter("num_studies > 0").select("month_start", "current_status", "num_studies")

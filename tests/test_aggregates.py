@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from rxledger.functions.aggregates import first_distinct, first_non_null
+from rxledger.functions.aggregates import first_distinct, first_distinct_texts, first_non_null
 from rxledger.operators.pairs import shared_group_pairs
 
 
@@ -74,3 +74,13 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = dict(first_distinct(base.coalesce(1), ["k"], [("v", "o", 2, ";")]).collect())
     many = dict(first_distinct(base.repartition(13, F.rand(3)), ["k"], [("v", "o", 2, ";")]).collect())
     assert one == many
+
+
+def test_first_texts_equal_the_single_step_form(spark):
+    draw = random.Random(7)
+    pick = lambda n: draw.choice([None, *(f"v{k}" for k in range(n))])
+    rows = [(pick(4) if k % 9 else None, k * 7 % 500, pick(3), pick(40), None) for k in range(500)]
+    df = spark.createDataFrame(rows, "key string, _ord long, a string, b string, c string").filter("key is not null")
+    fields = [("a", "a", 2, "; "), ("b", "first_b", 5, "|"), ("c", "c", 3, "; ")]
+    found, want = (sorted((*r,) for r in x.collect()) for x in (first_distinct_texts(df, "key", fields), first_distinct(df, ["key"], fields, empty=None)))
+    assert found == want and len(found) == 4

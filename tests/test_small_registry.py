@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from rxledger.operators import quality as qa
-from rxledger.plans import distributions, dosing, drug_table, models, reports, search, study_jobs
+from rxledger.plans import distributions, dosing, drug_table, gaps, models, reports, search, study_jobs, timelines
 
 TABLES = {
     "studies": (
@@ -216,3 +218,33 @@ def test_undeclared_columns_reach_the_raw_tables(spark, root, scratch):
     spark.read.parquet(f"{root}/conditions.parquet").selectExpr("*", "'x' AS site").write.mode("overwrite").parquet(f"{source}/conditions.parquet")
     profile = reports.ingest_profile_tables(spark, source, f"{scratch}/out", names=("conditions",))
     assert profile.filter("column_name = 'site'").select("row_count", "distinct_count", "sample_value").first() == (5, 1, "x")
+
+
+def test_untested_uses_and_missing_ages(spark, scratch):
+    # Made-up tables. Ade and Bex share a mechanism; Cid's is unknown.
+    tables = {
+        "drugs": ("study_id string, drug_name string, drug_moa_id string", [("s1", "ade", "M1"), ("s2", " BEX", "M1"), ("s3", "bex", None), ("s2", "cid", "M9"), ("s4", "bex", "M1")]),
+        "drug_moa": ("drug_moa_id string, moa_name string", [("M1", "one")]),
+        "conditions": ("study_id string, condition_name string", [("s1", "Gout"), ("s2", "Pain "), ("s3", "pain"), ("s4", "Flu"), ("s2", "gout")]),
+        "studies": (
+            "study_id string, phase string, status string, minimum_age string, maximum_age string, gender string, last_update timestamp",
+            [
+                ("s1", "PHASE2", "RECRUITING", "18 Years", "N/A", "ALL", dt.datetime(2020, 1, 5)),
+                ("s2", "PHASE3", "RECRUITING", "6 Months", "10 years", "FEMALE", dt.datetime(2020, 1, 31)),
+                ("s3", "PHASE3", "COMPLETED", None, None, None, dt.datetime(2020, 3, 1)),
+                ("s4", "PHASE1", "RECRUITING", "old", None, None, dt.datetime(2020, 3, 2)),
+                ("s1", "PHASE2", "COMPLETED", None, None, None, dt.datetime(2019, 12, 1)),
+            ],
+        ),
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame([(*row, k) for k, row in enumerate(rows)], f"{schema}, _ord long").write.parquet(f"{scratch}/{name}.parquet")
+    assert [(*r,) for r in gaps.repurposing_candidates(spark, scratch).collect()] == [("Ade", "pain", 1, 2)]
+    found = sorted((*r,) for r in gaps.trial_eligibility_gaps(spark, scratch).collect())
+    assert found == [
+        ("flu", "Female", 0, 100), ("flu", "Male", 0, 100), ("gout", "Female", 11, 17), ("gout", "Male", 0, 17), ("pain", "Female", 11, 100), ("pain", "Male", 0, 100),
+    ]
+    months = sorted((f"{r.month_start:%Y-%m}", r.current_status, r.num_studies) for r in timelines.registry_status_by_month(spark, scratch).collect())
+    assert months == [
+        ("2019-12", "Completed", 1), ("2020-01", "Recruiting", 2), ("2020-02", "Recruiting", 2), ("2020-03", "Completed", 1), ("2020-03", "Recruiting", 3),
+    ]
