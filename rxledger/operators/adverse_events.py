@@ -46,13 +46,11 @@ def truncated(grade: str) -> Column:
 def event_cells(rows: DataFrame) -> DataFrame:
     """Event rows of each study counted by cleaned name and whole grade: ``_n`` rows,
     ``_s`` serious ones, first at ``_o``. The rows are combined before they travel, so
-    even a study with a large share of all events becomes a few rows here, and all
-    cells of a study lie together for what is computed next."""
+    even a study with a large share of all events becomes a few rows here."""
     return (
         rows.filter(F.col("study_id").isNotNull())
         .groupBy("study_id", "ae_name_clean", truncated("severity_grade").alias("_g"))
         .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("is_serious").cast("long")).alias("_s"), F.min("_ord").alias("_o"))
-        .repartition("study_id")
     )
 
 
@@ -133,8 +131,8 @@ def study_event_profile(events: DataFrame, with_organ: bool = False, rows: DataF
     primary organ system voted from the listed names. ``rows`` may hold the
     event facts already computed (see ``staged_event_rows``).
 
-    Names, grades and the organ vote all read the same cells, so Spark shuffles the
-    events once, already combined, and reuses that for each of them.
+    Names, grades and the organ vote are derived from the same cells, so events travel
+    only as combined counts.
     """
     rows = event_rows(events) if rows is None else rows
     cells = event_cells(rows)
