@@ -64,7 +64,7 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return f"{checkpoint_root(spark)}/rxledger-output-v2"
+    return f"{checkpoint_root(spark)}/rxledger-output-v3"
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
