@@ -1,127 +1,210 @@
-"""Toxicity from two class-conditional Kneser-Ney letter models.
-
-One model is fitted on toxic and one on ordinary labelled texts. Each predicts the
-next letter from the three before it. What a class has rarely seen falls back on
-shorter contexts whose counts both classes share, so only expressions that a class
-really prefers tell the two apart. A text's score compares its log-likelihoods
-under both models, normalised by length.
-
-Letters are a-z in either case, non-ASCII bytes fall into five classes, and
-everything else is a gap; this gives 32 symbols and tables of fixed size. Null and
-empty texts have no evidence and score close to 0. Labels without a
-document, or without a value, are ignored.
+"""Toxicity from two class-conditional Kneser-Ney word models.
+
+One model is fitted on toxic and one on ordinary labelled texts. Each predicts a word
+from the one before it and, where a class has rarely seen the two together, from the
+word's own count in that class. What a class has rarely seen falls back on counts that
+both classes share, taken from all documents. So only expressions that a class really
+prefers tell the two apart. A count says after how many different words an expression
+stands, not how often: text that was copied many times counts once.
+
+A text is as toxic as its most toxic passage of ``PASSAGE`` words: there the
+log-likelihoods under both models, per word, are compared. A few insults in a long
+text thus weigh as much as in a short one.
+
+Words are runs of ASCII letters and digits and of all non-ASCII characters, with A-Z
+read as a-z. Words that follow no more than ``DISCOUNT`` different words in either class
+count as one unknown word. Null and empty texts have no evidence and are taken for
+ordinary, and so is every text when there are no labels. Labels without a document, or
+without a value, are ignored; repeated rows and rows without an id are scored like any
+other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.llm.tables import documents, read
-from rxledger.llm.textblocks import blocks
-
-SYMBOLS = 32
-ORDER = 4
-DISCOUNT = 0.75
-MARGIN = 0.5
-FLOOR = 1e-6
-STEPS = 20
-SHARPNESS = 4.0
-
-_SYMBOL = np.zeros(256, np.int32)
-_SYMBOL[ord("a") : ord("z") + 1] = _SYMBOL[ord("A") : ord("Z") + 1] = np.arange(1, 27)
-_SYMBOL[0x80:] = 27 + np.arange(0x80) % 5
-
-
-def letter_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each block of texts the code of every run of ``ORDER`` symbols, and
-    where each row's runs start. Gaps before a row stand for its missing context."""
-    for block in blocks(texts):
-        gap = np.zeros(ORDER - 1, np.int32)
-        symbols = np.insert(_SYMBOL[block.data], np.repeat(block.offsets[:-1], ORDER - 1), 0)
-        count = max(0, len(symbols) - ORDER + 1)
-        runs = sum((symbols[k : k + count] * SYMBOLS ** (ORDER - 1 - k) for k in range(ORDER)), np.zeros(count, np.int32))
-        starts = block.offsets + (ORDER - 1) * np.arange(len(block.offsets))
-        yield np.append(runs, gap), starts
-
-
-def _row_runs(texts: pa.Array) -> Iterator[np.ndarray]:
-    for runs, starts in letter_runs(texts):
-        for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
-            yield runs[start : end - ORDER + 1]
-
-
-def run_counts(labelled: DataFrame) -> np.ndarray:
-    """Counts of symbol runs in ordinary (0) and toxic (1) texts, over all rows of
-    ``text, label``."""
+from rxledger.llm.textblocks import ALPHANUMERIC, blocks, hashed_words
+from rxledger.session import stage_table
+
+#: The class models are fitted on at most about this many labelled texts, drawn by a
+#: hash of their id. The shared counts cover all documents.
+TRAINING_ROWS = 24_000
+#: Taken off every count of a class and handed to the shorter context.
+DISCOUNT = 6
+PASSAGE = 2
+SHARPNESS = 2.0
+BLOCK_BYTES = 1 << 20
+#: Word pairs that a task remembers before it passes them on.
+PAIRS_AT_ONCE = 1 << 21
+
+
+def _rows_of_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each block of texts the hashes of its words and the row of each word."""
+    for block in blocks(texts, BLOCK_BYTES):
+        words = hashed_words(block, ALPHANUMERIC)
+        yield words.hashes, np.repeat(np.arange(len(words.row_starts) - 1) + block.first, np.diff(words.row_starts))
+
+
+class Vocabulary:
+    """Known words as numbers from 1 in the order of their hashes. 0 is any other
+    word, and stands before the first word of a text too."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._hashes = np.sort(hashes)
+        self.size = len(hashes) + 1
+
+    def pairs(self, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """``before * size + word`` for every word."""
+        at = np.searchsorted(self._hashes, hashes)
+        known = at < len(self._hashes)
+        known[known] = self._hashes[at[known]] == hashes[known]
+        word = np.where(known, at + 1, 0)
+        before = np.zeros_like(word)
+        before[1:] = np.where(rows[1:] == rows[:-1], word[:-1], 0)
+        return before * self.size + word
+
+
+def _settings(labelled: DataFrame, terms: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Terms of ``size`` words in rows of ``text, label``, the class, and how many
+    different words stand before the term there. The result is bounded by the
+    labelled sample."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, SYMBOLS**ORDER), np.int64)
         for batch in batches:
-            for label, runs in zip(batch.column(1).to_pylist(), _row_runs(batch.column(0))):
-                np.add.at(totals[label], runs, 1)
-        cells = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(totals.reshape(-1)[cells])], ["cell", "n"])
-
-    # At most one row per class and run, however many texts there are.
-    found = labelled.select("text", "label").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 * SYMBOLS**ORDER)
-    counts[found.column("cell").to_numpy()] = found.column("n").to_numpy()
-    return counts.reshape(2, *[SYMBOLS] * ORDER)
-
-
-def _smoothed(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Discount every count and hand what is taken off to the shorter context."""
-    total = counts.sum(axis=-1, keepdims=True)
-    given = DISCOUNT * (counts > 0).sum(axis=-1, keepdims=True)
-    return np.where(total > 0, (np.maximum(counts - DISCOUNT, 0) + given * shorter) / np.maximum(total, 1), shorter)
+            labels = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int32)
+            for hashes, rows in _rows_of_words(batch.column(0)):
+                before = np.zeros(len(hashes), np.uint64)
+                before[size:] = np.where(rows[size:] == rows[:-size], hashes[:-size], 0)
+                yield pa.RecordBatch.from_arrays([pa.array(terms(hashes, rows).astype(np.int64)), pa.array(before.view(np.int64)), pa.array(labels[rows])], ["term", "before", "label"])
 
+    found = labelled.select("text", F.col("label").cast("int")).mapInArrow(run, "term long, before long, label int").distinct()
+    counted = found.groupBy("term", "label").count().toArrow()
+    return tuple(counted.column(name).to_numpy() for name in ("term", "label", "count"))
 
-def log_ratios(counts: np.ndarray) -> np.ndarray:
-    """Toxic minus ordinary log-probability of the last symbol of every run."""
-    # Number of different symbols that precede each shorter run, in both classes.
-    preceded = [counts.sum(axis=0)]
-    while preceded[-1].ndim > 1:
-        preceded.append((preceded[-1] > 0).sum(axis=0))
-    shared = np.full(SYMBOLS, 1 / SYMBOLS)
-    for level in reversed(preceded[1:]):
-        shared = _smoothed(level, shared)
-    ordinary, toxic = (_smoothed(own, shared) for own in counts)
-    return (np.log(toxic) - np.log(ordinary)).reshape(-1).astype(np.float32)
 
+def _following(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """For each word of the vocabulary, how many different words it follows in ``docs``."""
 
-def evidence(ratios: np.ndarray, context: SparkContext) -> Callable[[Column], Column]:
-    """A function of a text column: how much likelier its symbols are in toxic than
-    in ordinary text, per symbol. Ratios below ``MARGIN`` count as no difference,
-    since texts of either class show many small ones."""
-    shared = context.broadcast(np.maximum(ratios - MARGIN, 0))
-
-    def measure(texts: pa.Array) -> pa.Array:
-        return pa.array([float(shared.value[runs].mean()) if len(runs) else 0.0 for runs in _row_runs(texts)], pa.float64())
-
-    return F.arrow_udf(measure, "double")
-
-
-def _level(found: Column) -> Column:
-    return F.log(found + FLOOR)
-
-
-def _border(measured: DataFrame) -> float:
-    """The evidence level that parts ``label`` 0 and 1 with the fewest errors."""
-    step = F.floor(_level(F.col("found")) * STEPS).alias("step")
-    # A level spans fewer than 20 units, so the table has at most that many times STEPS rows.
-    rows = measured.groupBy(step).agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")).orderBy("step").collect()
-    best, errors, fewest = 0.0, 0, 0
-    for row in reversed(rows):
-        errors += row.ordinary - row.toxic
-        if errors < fewest:
-            best, fewest = row.step / STEPS, errors
-    return best
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.int64)
+        fresh, size = [], 0
+        for batch in batches:
+            for words in _rows_of_words(batch.column(0)):
+                fresh.append(np.unique(vocabulary.pairs(*words)))
+                size += len(fresh[-1])
+                if size >= PAIRS_AT_ONCE:
+                    seen, fresh, size = np.unique(np.concatenate([seen, *fresh])), [], 0
+                    if len(seen) >= PAIRS_AT_ONCE:
+                        yield pa.RecordBatch.from_arrays([pa.array(seen)], ["pair"])
+                        seen = seen[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate([seen, *fresh])))], ["pair"])
+
+    pairs = docs.select("text").mapInArrow(run, "pair long").distinct()
+    # One row per word of the vocabulary.
+    found = pairs.groupBy((F.col("pair") % vocabulary.size).alias("word")).count().toArrow()
+    out = np.zeros(vocabulary.size)
+    out[found.column("word").to_numpy()] = found.column("count").to_numpy()
+    return out
+
+
+class Model(NamedTuple):
+    """Toxic minus ordinary log-probability: of each word by itself, what the word
+    before it adds, and of the pairs that a class knows well."""
+
+    vocabulary: Vocabulary
+    word: np.ndarray
+    before: np.ndarray
+    pairs: np.ndarray
+    pair: np.ndarray
+
+    def passages(self, texts: pa.Array) -> np.ndarray:
+        """The largest mean difference over a passage of each text; 0 without words."""
+        best = np.zeros(len(texts))
+        for hashes, rows in _rows_of_words(texts):
+            if not len(rows):
+                continue
+            pairs = self.vocabulary.pairs(hashes, rows)
+            found = self.word[pairs % self.vocabulary.size] + self.before[pairs // self.vocabulary.size]
+            if len(self.pairs):
+                at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+                found = np.where(self.pairs[at] == pairs, self.pair[at], found)
+            starts = np.flatnonzero(np.diff(rows, prepend=-1))
+            ends = np.append(starts[1:], len(rows))
+            lengths = np.minimum(ends - starts, PASSAGE)
+            sums = np.concatenate([[0.0], np.cumsum(found)])
+            length = np.repeat(lengths, ends - starts)
+            stop = np.arange(len(rows)) + length
+            whole = stop <= np.repeat(ends, ends - starts)
+            means = np.where(whole, (sums[np.minimum(stop, len(rows))] - sums[:-1]) / length, -np.inf)
+            best[rows[starts]] = np.maximum.reduceat(means, starts)
+        return best
+
+
+def fit(labelled: DataFrame, docs: DataFrame) -> Model:
+    """Fit both class models on rows of ``text`` and ``label`` (0 or 1), and the
+    counts they share on the texts of all ``docs``."""
+    terms, _, counts = _settings(labelled, lambda hashes, rows: hashes, 1)
+    vocabulary = Vocabulary(np.unique(terms[counts > DISCOUNT]).view(np.uint64))
+    size = vocabulary.size
+    shared = _following(docs, vocabulary) + 1
+    shared /= shared.sum()
+
+    words = _settings(labelled, lambda hashes, rows: vocabulary.pairs(hashes, rows) % size, 1)
+    pairs = _settings(labelled, vocabulary.pairs, 2)
+    known = np.unique(pairs[0][pairs[2] > DISCOUNT])
+    by_word, handed_on, by_pair = [], [], []
+    for label in (0, 1):
+        own, counts = (column[words[1] == label] for column in (words[0], words[2]))
+        kept = np.zeros(size)
+        kept[own] = np.maximum(counts - DISCOUNT, 0)
+        total = max(counts.sum(), 1)
+        by_word.append(kept / total + (1 - kept.sum() / total) * shared)
+
+        own, counts = (column[pairs[1] == label] for column in (pairs[0], pairs[2]))
+        total = np.maximum(np.bincount(own // size, counts, size), 1)
+        rest = np.maximum(counts - DISCOUNT, 0)
+        handed_on.append(1 - np.bincount(own // size, rest, size) / total)
+        kept = np.zeros(len(known))
+        held = rest > 0
+        kept[np.searchsorted(known, own[held])] = rest[held]
+        by_pair.append(kept / total[known // size] + handed_on[-1][known // size] * by_word[-1][known % size])
+    # A context whose pairs are all well known to a class hands on nothing; the floors keep the logarithms finite.
+    handed_on = [np.maximum(share, 1e-3) for share in handed_on]
+    by_pair = [np.maximum(share, 1e-12) for share in by_pair]
+    difference = lambda both: np.log(both[1]) - np.log(both[0])
+    return Model(vocabulary, difference(by_word), difference(handed_on), known, difference(by_pair))
+
+
+def border(found: np.ndarray, labels: np.ndarray) -> float:
+    """The value that parts ``labels`` 0 (below) and 1 with the fewest errors."""
+    order = np.argsort(-found, kind="stable")
+    found, labels = found[order], labels[order]
+    errors = np.cumsum(1 - 2 * labels)
+    last = np.append(found[1:] != found[:-1], True) if len(found) else np.zeros(0, bool)
+    if not last.any() or errors[last].min() >= 0:
+        return float(found.max(initial=0.0)) + 1
+    best = int(np.flatnonzero(last)[errors[last].argmin()])
+    return float(found[best] + found[min(best + 1, len(found) - 1)]) / 2
+
+
+def scorer(labelled: DataFrame, docs: DataFrame) -> Callable[[Column], Column]:
+    """Fit on rows of ``text`` and ``label`` (0 or 1) and the texts of ``docs``; gives a
+    function of a text column whose value is 0.5 or more for texts on the toxic side.
+    A quarter of the labelled texts is kept from the models to find the border."""
+    aside = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
+    shared = labelled.sparkSession.sparkContext.broadcast(fit(labelled.filter(~aside), docs))
+    measure = F.arrow_udf(lambda texts: pa.array(shared.value.passages(texts)), "double")
+    # At most a quarter of the sample.
+    tried = labelled.filter(aside).select("label", measure("text").alias("found")).toArrow()
+    middle = border(tried.column("found").to_numpy(), tried.column("label").to_numpy().astype(np.int64))
+    return lambda text: 1 / (1 + F.exp(SHARPNESS * (middle - measure(text))))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -129,21 +212,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def scorer(labelled: DataFrame) -> Callable[[Column], Column]:
-    """Fit on rows of ``text`` and ``label`` (0 or 1); gives a function of a text
-    column whose value is 0.5 or more for texts on the toxic side."""
-    measure = evidence(log_ratios(run_counts(labelled)), labelled.sparkSession.sparkContext)
-    border = _border(labelled.select("label", measure("text").alias("found")))
-    return lambda text: 1 / (1 + F.exp(SHARPNESS * (border - _level(measure(text)))))
-
-
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity score of every document, and whether it was kept from training."""
-    labels = read(spark, root, "labels", "doc_id", F.col("toxic").alias("label")).filter("label is not null")
-    training = documents(spark, root).join(labels.filter(~held_out(F.col("doc_id"))), "doc_id").select("text", "label")
-    score = scorer(training)
-    return (
-        documents(spark, root)
-        .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score"))
-        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    labels = read(spark, root, "labels", "doc_id", F.col("toxic").alias("label")).filter("label is not null and doc_id is not null")
+    usable = labels.filter(~held_out(F.col("doc_id")))
+    share = min(1.0, TRAINING_ROWS / max(1, usable.count()))
+    drawn = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    docs = documents(spark, root)
+    sample = stage_table(docs.join(F.broadcast(drawn), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "label"))
+    score = scorer(sample, docs)
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
     )
