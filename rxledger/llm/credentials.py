@@ -7,8 +7,8 @@ where its complement stands in the same scope of ``SCOPE`` characters. A secret
 needs an access identifier or an endpoint beside it; those two need a secret.
 
 The link is an interval join on (text, stretch of ``SCOPE`` characters): each part
-looks into its own and the two neighbouring stretches. It asks whether a
-complement exists, so many parts in one place don't multiply. All matching is done
+lies in every stretch from its start to its end, and looks one further on either side.
+It asks whether a complement exists, so many parts in one place don't multiply. All matching is done
 by Spark's own functions.
 
 Null and empty texts hold nothing. Spans are in characters with exclusive ends;
@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxledger.llm.running import bound, chunks, running
 from rxledger.llm.tables import documents
 from rxledger.session import stage_table
 
@@ -44,18 +45,18 @@ SECRETS = ["assign", "hex", "random"]
 def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """Spans of the non-overlapping matches from left to right. Splitting at the
     pattern gives the gaps between them, and so their places."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"), values.alias("value"))
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<kind:string,start:int,end:int>>").alias("spans"))
+    lengths = lambda values: F.transform(values, lambda value: F.length(value))
+    found = lambda which: lengths(F.regexp_extract_all(text, F.lit(pattern), F.lit(which)))
+    parts = F.arrays_zip(lengths(F.split(text, pattern, -1)).alias("gap"), found(0).alias("match"), found(group).alias("value"))
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.array(F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= least, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+    def spans(parts: Column) -> Column:
+        # The last gap has no match behind it.
+        ends = running(F.transform(parts, lambda part: part["gap"] + F.coalesce(part["match"], F.lit(0))), lambda a, b: a + b)
+        placed = F.zip_with(parts, ends, lambda part, end: F.struct(F.lit(kind).alias("kind"), (end - part["match"]).alias("start"), end.alias("end"), part["value"].alias("value")))
+        long_enough = F.filter(placed, lambda span: F.coalesce(span["value"] >= least, F.lit(False)))
+        return F.transform(long_enough, lambda span: F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end")))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, state, add)["spans"]).otherwise(state["spans"])
+    return F.when(text.rlike(pattern), bound(parts, spans)).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int>>"))
 
 
 def _listed(spans: Column) -> Column:
@@ -73,8 +74,10 @@ def find_secrets(docs: DataFrame, *keep: str) -> DataFrame:
     found = stage_table(docs.select(F.struct(*keep).alias("row"), strong.alias("strong"), weak.alias("weak")).withColumn("key", F.monotonically_increasing_id()))
 
     parts = found.filter(F.size("weak") > 0).select("key", F.explode(F.concat("strong", "weak")).alias("part"))
-    parts = parts.select("key", "part", F.col("part.kind").isin(SECRETS).alias("secret"), F.floor(F.col("part.start") / SCOPE).alias("stretch"))
-    weak_parts = parts.filter(F.col("part.kind").isin([kind for kind, *_ in WEAK])).withColumn("stretch", F.explode(F.array(*[F.col("stretch") + k for k in (-1, 0, 1)])))
+    parts = parts.select("key", "part", F.col("part.kind").isin(SECRETS).alias("secret"))
+    stretches = lambda wider: F.explode(F.sequence(F.floor(F.col("part.start") / SCOPE) - wider, F.floor(F.col("part.end") / SCOPE) + wider)).alias("stretch")
+    weak_parts = parts.filter(F.col("part.kind").isin([kind for kind, *_ in WEAK])).select("*", stretches(1))
+    parts = parts.select("*", stretches(0))
     a, b = weak_parts.alias("a"), parts.alias("b")
     near = F.greatest("a.part.start", "b.part.start") - F.least("a.part.end", "b.part.end") <= SCOPE
     linked = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.stretch") == F.col("b.stretch")) & (F.col("a.secret") != F.col("b.secret")) & near, "left_semi")
@@ -91,13 +94,22 @@ def redacted(docs: DataFrame) -> DataFrame:
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
     text = F.col("row.text")
 
-    def replace(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        out = F.when(fresh, F.concat(done["out"], between, F.lit("["), span["kind"], F.lit("]"))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), out.alias("out"))
-
-    clean = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
+    def cuts(spans: Column) -> Column:
+        """Where the text before each replaced span starts and ends, and what stands for the span."""
+        ends = running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        before = F.slice(F.concat(F.array(F.lit(0)), ends), F.lit(1), F.size(spans))
+        placed = F.zip_with(spans, before, lambda s, done: F.struct(done.alias("from"), s["start"].alias("to"), F.concat(F.lit("["), s["kind"], F.lit("]")).alias("mark")))
+        return F.filter(placed, lambda cut: cut["to"] >= cut["from"])
+
+    def rewritten(part: Column) -> Column:
+        """The text of one chunk of cuts. Cutting the chunk out first keeps the search for each place short."""
+        base = part[0]["from"]
+        own = F.substring(text, base + 1, part[F.size(part) - 1]["to"] - base)
+        pieces = lambda own: F.transform(part, lambda cut: F.concat(F.substring(own, cut["from"] - base + 1, cut["to"] - cut["from"]), cut["mark"]))
+        return F.array_join(bound(own, pieces), "")
+
+    rest = F.substring(text, F.array_max(F.transform("spans", lambda s: s["end"])) + 1, F.length(text))
+    clean = F.concat(F.array_join(F.transform(bound(bound(ordered, cuts), chunks), rewritten), ""), rest)
     kept = {name: F.col("row")[name] for name in docs.columns} | {"text": F.when(F.size("spans") > 0, clean).otherwise(text)}
     return found.select(*[value.alias(name) for name, value in kept.items()])
 

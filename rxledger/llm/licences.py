@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxledger.llm.running import bound, running
 from rxledger.llm.tables import documents
 from rxledger.session import stage_table
 
@@ -55,9 +56,9 @@ def _places(text: Column) -> Column:
         pattern = rf"(?i)(?<!{WORD}){gap.join(phrase.split())}(?!{WORD})"
         size = len(phrase.split())
         # Words in the gaps before each place, plus the words of the places before it.
-        gaps = F.transform(F.split(text, pattern, -1), _count_words)
-        before = F.transform(F.slice(gaps, 1, F.size(gaps) - 1), lambda _, k: F.aggregate(F.slice(gaps, F.lit(1), k + 1), k * size, lambda a, b: a + b))
-        places = F.transform(before, lambda at: F.struct(F.lit(label).alias("label"), at.alias("at")))
+        before = running(F.transform(F.split(text, pattern, -1), _count_words), lambda a, b: a + b)
+        places = F.transform(before, lambda at, k: F.struct(F.lit(label).alias("label"), (at + k * size).alias("at")))
+        places = bound(places, lambda all_gaps: F.slice(all_gaps, F.lit(1), F.size(all_gaps) - 1))
         found.append(F.when(text.rlike(pattern), places).otherwise(F.array().cast("array<struct<label:string,at:int>>")))
     return F.concat(*found)
 
