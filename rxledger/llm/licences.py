@@ -1,46 +1,39 @@
-"""Licence notices by exact set-similarity join.
+"""Licence notices and texts by exact set-similarity join.
 
-Each line of a text is a block with a set of words. A licence template is found in
-a block that holds at least 95 of 100 of its words. Words of all templates are put
-in one global order, rarest in the corpus first. A block that meets the threshold must
-hold one of the template's first words (prefix filter), be large enough itself (length
-filter), and have enough template words left from its first common one on (positional
-filter). Only pairs that pass are compared in full.
+A text's words are cut into overlapping blocks, so that a notice lies whole in one of
+them however its lines are broken. Each block is a set of words. A licence template is
+found in a block that holds at least 80 of 100 of its words, among them those that
+name the licence. Words of all templates are put in one global order, rarest in the
+corpus first. A block that meets the threshold must hold one of the template's first
+words (prefix filter), be large enough itself (length filter), and leave enough words on
+both sides of a common one (positional filter). Only pairs that pass are compared in full.
 
 Three short phrases are also reported wherever their words stand side by side. Words
 are runs of ASCII letters and digits and of all non-ASCII characters, with A-Z read
-as a-z. Null and empty texts have no words; every row is looked at by itself.
+as a-z. Null and empty texts have no words; every row is looked at by itself, repeated
+rows too, and no rows give no rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxledger.llm.licence_texts import LICENCES
 from rxledger.llm.running import bound, running
 from rxledger.llm.tables import documents
 from rxledger.session import stage_table
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Label and opening notice of common licences.
-TEMPLATES = {
-    "agpl-3.0": "licensed under the gnu affero general public license version 3",
-    "apache-2.0": "licensed under the apache license version 2.0",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "cc-by-nc": "licensed under cc by nc 4.0",
-    "cc-by-sa": "licensed under cc by sa 4.0",
-    "gpl-3.0": "licensed under the gnu general public license version 3",
-    "lgpl": "licensed under the gnu lesser general public license",
-    "mit": "released under the mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
-    "mpl-2.0": "this source code form is subject to the terms of the mozilla public license",
-}
-THRESHOLD_PERCENT = 95
-
-_WORDS = {label: sorted(set(text.replace(".", " ").split())) for label, text in TEMPLATES.items()}
-_NEEDED = {label: -(-THRESHOLD_PERCENT * len(words) // 100) for label, words in _WORDS.items()}
-_VOCABULARY = sorted(set().union(*_WORDS.values()))
+THRESHOLD_PERCENT = 80
+#: Templates of up to this many words are looked for in blocks of twice as many, one
+#: starting every so many words.
+STRIDES = (32, 256)
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -63,49 +56,75 @@ def _places(text: Column) -> Column:
     return F.concat(*found)
 
 
-def _blocks(text: Column) -> Column:
-    """Template words and number of distinct words of each line that could hold a
-    template: one with fewer template words than any template needs cannot."""
-    vocabulary = F.array(*map(F.lit, _VOCABULARY))
-    words = lambda line: F.array_distinct(F.split(F.translate(line, _UPPER, _LOWER), f"(?:(?!{WORD})[\\s\\S])+"))
-    return F.transform(F.split(text, "\n"), lambda line: F.transform(F.array(words(line)), lambda own: F.struct(F.array_intersect(own, vocabulary).alias("words"), F.size(own).alias("size")))[0])
+class Template(NamedTuple):
+    """Distinct words of one licence text, and how many of them a block must hold."""
+
+    label: str
+    names: list[str]
+    words: list[str]
+    needed: int
+    stride: int
+
+
+def templates(licences: Sequence[tuple[str, str, str]] = LICENCES) -> list[Template]:
+    """Templates from rows of label, naming words and text."""
+    out = []
+    for label, names, text in licences:
+        words = text.replace(".", " ").split()
+        distinct = sorted(set(words))
+        out.append(Template(label, names.split(), distinct, -(-THRESHOLD_PERCENT * len(distinct) // 100), next(s for s in STRIDES if s >= len(words))))
+    return out
+
+
+def _blocks(words: Column, stride: int, known: list[Template]) -> Column:
+    """Template words of every block that names a licence."""
+    vocabulary = F.array(*map(F.lit, sorted({word for own in known for word in own.words})))
+    names = F.array(*map(F.lit, sorted({own.names[0] for own in known})))
+    starts = F.sequence(F.lit(0), F.floor(F.size(words) / stride).cast("int"))
+    held = F.transform(starts, lambda k: F.array_intersect(F.slice(words, k * stride + 1, 2 * stride), vocabulary))
+    named = F.filter(held, lambda own: F.arrays_overlap(own, names))
+    return F.transform(named, lambda own: F.struct(F.lit(stride).alias("stride"), own.alias("words")))
 
 
-def find_licences(docs: DataFrame) -> DataFrame:
+def find_licences(docs: DataFrame, licences: Sequence[tuple[str, str, str]] = LICENCES) -> DataFrame:
     """``doc_id, n_words, places`` (of phrases) and ``notices``, an array of
-    ``struct<label, containment>`` of the templates found, for every row."""
+    ``struct<label, containment>`` of the licences found, for every row."""
+    known = templates(licences)
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = _blocks(text)
-    fewest = min(_NEEDED.values())
-    held = F.transform(F.array(lines), lambda own: F.struct(
-        F.array_distinct(F.flatten(F.transform(own, lambda line: line["words"]))).alias("seen"),
-        F.filter(own, lambda line: F.size(line["words"]) >= fewest).alias("blocks"),
-    ))[0]
-    scanned = stage_table(docs.select("doc_id", _count_words(text).alias("n_words"), _places(text).alias("places"), held.alias("held")).withColumn("key", F.monotonically_increasing_id()))
+    by_stride = {stride: [own for own in known if own.stride == stride] for stride in STRIDES}
+    words = F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(f"({WORD}+)"), F.lit(1))
+    held = bound(words, lambda own: F.struct(F.size(own).alias("n_words"), F.concat(*[_blocks(own, *group) for group in by_stride.items() if group[1]]).alias("blocks")))
+    scanned = stage_table(docs.select("doc_id", _places(text).alias("places"), held.alias("held")).withColumn("key", F.monotonically_increasing_id()))
 
     # One row per template word.
-    frequency = {row.word: row["count"] for row in scanned.select(F.explode("held.seen").alias("word")).groupBy("word").count().collect()}
-    order = sorted(_VOCABULARY, key=lambda word: (frequency.get(word, 0), word))
+    blocks = scanned.select("key", F.explode("held.blocks").alias("block")).select("key", "block.*")
+    frequency = {row.word: row["count"] for row in blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
+    order = sorted({word for own in known for word in own.words}, key=lambda word: (frequency.get(word, 0), word))
+    rank = {word: at for at, word in enumerate(order)}
     prefixes = []
-    for label, words in _WORDS.items():
-        ranked = sorted(words, key=order.index)
-        prefixes += [(word, label, at, len(ranked), _NEEDED[label], ranked) for at, word in enumerate(ranked[: len(ranked) - _NEEDED[label] + 1])]
-    templates = scanned.sparkSession.createDataFrame(prefixes, "word string, label string, at int, length int, needed int, template array<string>")
-
-    blocks = scanned.select("key", F.posexplode("held.blocks").alias("block", "own")).select("key", "block", "own", F.explode("own.words").alias("word"))
-    # The templates are a fixed list of a few dozen rows.
-    pairs = blocks.join(F.broadcast(templates), "word").filter((F.col("own.size") >= F.col("needed")) & (F.col("length") - F.col("at") >= F.col("needed")))
-    shared = F.size(F.array_intersect("own.words", "template"))
-    notices = pairs.filter(shared >= F.col("needed")).groupBy("key", "label").agg(F.max(shared / F.col("length")).alias("containment"))
-    # At most one entry per template.
+    for label, names, distinct, needed, stride in known:
+        ranked = sorted(distinct, key=rank.__getitem__)
+        prefixes += [(word, stride, label, at, needed, names, ranked) for at, word in enumerate(ranked[: len(ranked) - needed + 1])]
+    table = scanned.sparkSession.createDataFrame(prefixes, "word string, stride int, label string, at int, needed int, names array<string>, template array<string>")
+
+    ordered = blocks.select("key", "stride", F.array_intersect(F.array(*map(F.lit, order)), "words").alias("words"))
+    # The templates are a fixed list of a few hundred rows.
+    pairs = ordered.select("*", F.posexplode("words").alias("place", "word")).join(F.broadcast(table), ["stride", "word"])
+    length, size = F.size("template"), F.size("words")
+    most = F.least("at", "place") + F.least(length - F.col("at"), size - F.col("place"))
+    near = pairs.filter((size >= F.col("needed")) & (most >= F.col("needed")))
+    shared = F.size(F.array_intersect("words", "template"))
+    found = near.filter((shared >= F.col("needed")) & (F.size(F.array_except("names", "words")) == 0))
+    notices = found.groupBy("key", "label").agg(F.max(shared / length).alias("containment"))
+    # At most one entry per licence.
     by_text = notices.groupBy("key").agg(F.collect_list(F.struct("label", "containment")).alias("notices"))
     none = F.array().cast("array<struct<label:string,containment:double>>")
-    return scanned.join(by_text, "key", "left").select("doc_id", "n_words", "places", F.coalesce("notices", none).alias("notices"))
+    return scanned.join(by_text, "key", "left").select("doc_id", "held.n_words", "places", F.coalesce("notices", none).alias("notices"))
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases and notices of every document. The score is 1 where a phrase
-    stands, else the largest share of a template's words found in one line."""
+    stands, else the largest share of a template's words found in one block."""
     labels = lambda column: F.transform(column, lambda x: x["label"])
     listed = lambda values: F.array_join(F.array_sort(F.array_distinct(values)), ",")
     starts = F.transform("places", lambda x: x["at"])
