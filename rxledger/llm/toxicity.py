@@ -71,10 +71,10 @@ class Vocabulary:
         return before * self.size + word
 
 
-def _settings(labelled: DataFrame, terms: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _settings(labelled: DataFrame, terms: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int, only: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Terms of ``size`` words in rows of ``text, label``, the class, and how many
-    different words stand before the term there. The result is bounded by the
-    labelled sample."""
+    different words stand before the term there; of ``only`` one term, if given. The
+    result is bounded by the labelled sample."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,7 +82,9 @@ def _settings(labelled: DataFrame, terms: Callable[[np.ndarray, np.ndarray], np.
             for hashes, rows in _rows_of_words(batch.column(0)):
                 before = np.zeros(len(hashes), np.uint64)
                 before[size:] = np.where(rows[size:] == rows[:-size], hashes[:-size], 0)
-                yield pa.RecordBatch.from_arrays([pa.array(terms(hashes, rows).astype(np.int64)), pa.array(before.view(np.int64)), pa.array(labels[rows])], ["term", "before", "label"])
+                found = terms(hashes, rows).astype(np.int64)
+                kept = slice(None) if only is None else found == only
+                yield pa.RecordBatch.from_arrays([pa.array(found[kept]), pa.array(before.view(np.int64)[kept]), pa.array(labels[rows[kept]])], ["term", "before", "label"])
 
     found = labelled.select("text", F.col("label").cast("int")).mapInArrow(run, "term long, before long, label int").distinct()
     counted = found.groupBy("term", "label").count().toArrow()
@@ -150,13 +152,16 @@ class Model(NamedTuple):
 def fit(labelled: DataFrame, docs: DataFrame) -> Model:
     """Fit both class models on rows of ``text`` and ``label`` (0 or 1), and the
     counts they share on the texts of all ``docs``."""
-    terms, _, counts = _settings(labelled, lambda hashes, rows: hashes, 1)
+    terms, classes, counts = _settings(labelled, lambda hashes, rows: hashes, 1)
     vocabulary = Vocabulary(np.unique(terms[counts > DISCOUNT]).view(np.uint64))
     size = vocabulary.size
     shared = _following(docs, vocabulary) + 1
     shared /= shared.sum()
 
-    words = _settings(labelled, lambda hashes, rows: vocabulary.pairs(hashes, rows) % size, 1)
+    # Known words are counted already; all others together are one more.
+    numbers = vocabulary.pairs(terms.view(np.uint64), np.arange(len(terms))) % size
+    others = _settings(labelled, lambda hashes, rows: vocabulary.pairs(hashes, rows) % size, 1, only=0)
+    words = [np.concatenate([own[numbers > 0], other]) for own, other in zip((numbers, classes, counts), others)]
     pairs = _settings(labelled, vocabulary.pairs, 2)
     known = np.unique(pairs[0][pairs[2] > DISCOUNT])
     by_word, handed_on, by_pair = [], [], []
