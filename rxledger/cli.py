@@ -19,6 +19,7 @@ from rxledger.plans import (
     distributions,
     dosing,
     drug_table,
+    evidence,
     gaps,
     graph,
     models,
@@ -34,7 +35,7 @@ from rxledger.sources.sinks import write_parquet
 from rxledger.streaming import alerts, corrections, events, monthly, studies
 
 _MODULES = (
-    study_jobs, drug_table, gaps, reports, distributions, analytics, timelines, dosing, patterns, search, versions, approximate, graph, models,
+    study_jobs, drug_table, evidence, gaps, reports, distributions, analytics, timelines, dosing, patterns, search, versions, approximate, graph, models,
     events, monthly, studies, alerts, corrections,
 )
 

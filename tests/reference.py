@@ -8,12 +8,12 @@ import math
 
 import duckdb
 
-from rxledger.plans import analytics, distributions, drug_table, reports, study_jobs, timelines, versions
+from rxledger.plans import analytics, distributions, drug_table, evidence, reports, study_jobs, timelines, versions
 from rxledger.plans.sql import reference_sql
 from rxledger.sources.tables import ALL_TABLES
 from rxledger.streaming import alerts, corrections, events, monthly, studies
 
-JOB_MODULES = (study_jobs, drug_table, reports, analytics, distributions, timelines, versions, alerts, corrections, events, monthly, studies)
+JOB_MODULES = (study_jobs, drug_table, evidence, reports, analytics, distributions, timelines, versions, alerts, corrections, events, monthly, studies)
 
 
 def job(name):
