@@ -93,6 +93,16 @@ def _settings(labelled: DataFrame, terms: Callable[[np.ndarray, np.ndarray], np.
 
 def _following(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """For each word of the vocabulary, how many different words it follows in ``docs``."""
+    # A pair is shuffled as its cell and its place there. A task sends each cell once, with
+    # all places as 32-bit numbers, which takes less room than a row per pair.
+    cells = max(1 << 12, (vocabulary.size**2 >> 31) + 1)
+
+    def packed(pairs: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(pairs % cells, kind="stable")
+        cell, first = np.unique(pairs[order] % cells, return_index=True)
+        offsets = np.append(first, len(pairs)).astype(np.int32)
+        places = pa.ListArray.from_arrays(pa.array(offsets), pa.array((pairs[order] // cells).astype(np.int32)))
+        return pa.RecordBatch.from_arrays([pa.array(cell), places], ["cell", "places"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
@@ -104,13 +114,14 @@ def _following(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                 if size >= PAIRS_AT_ONCE:
                     seen, fresh, size = np.unique(np.concatenate([seen, *fresh])), [], 0
                     if len(seen) >= PAIRS_AT_ONCE:
-                        yield pa.RecordBatch.from_arrays([pa.array(seen)], ["pair"])
+                        yield packed(seen)
                         seen = seen[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate([seen, *fresh])))], ["pair"])
+        yield packed(np.unique(np.concatenate([seen, *fresh])))
 
-    pairs = docs.select("text").mapInArrow(run, "pair long").distinct()
+    sent = docs.select("text").mapInArrow(run, "cell long, places array<int>").repartition("cell")
+    pairs = sent.select("cell", F.explode("places").alias("place")).distinct()
     # One row per word of the vocabulary.
-    found = pairs.groupBy((F.col("pair") % vocabulary.size).alias("word")).count().toArrow()
+    found = pairs.groupBy(((F.col("place").cast("long") * cells + F.col("cell")) % vocabulary.size).alias("word")).count().toArrow()
     out = np.zeros(vocabulary.size)
     out[found.column("word").to_numpy()] = found.column("count").to_numpy()
     return out
