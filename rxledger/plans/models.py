@@ -29,6 +29,7 @@ from rxledger.functions import clean, extract
 from rxledger.functions.text import lenient_number
 from rxledger.operators import adverse_events as ae
 from rxledger.operators import versions as ver
+from rxledger.session import stage_table
 from rxledger.sources.tables import read_table
 
 HASH_FEATURES = 1 << 12
@@ -116,14 +117,18 @@ def event_organ_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Organ system of every distinct cleaned event name: from the keyword rules
     where they match, otherwise from a model trained on the names they match
     (character trigrams and words)."""
-    rows = ae.event_rows(read_table(spark, root, "adverse_events")).filter(F.col("ae_name_clean").isNotNull())
-    names = rows.groupBy(F.col("ae_name_clean").alias("event_name")).agg(F.count(F.lit(1)).alias("event_rows"))
+    # Each spelling is cleaned once, however many rows have it.
+    spellings = read_table(spark, root, "adverse_events").groupBy("adverse_event_name").agg(F.count(F.lit(1)).alias("_n"))
+    cleaned = spellings.select(clean.clean_event_name("adverse_event_name").alias("event_name"), "_n").filter(F.col("event_name").isNotNull())
+    names = cleaned.groupBy("event_name").agg(F.sum("_n").alias("event_rows"))
     names = extract.with_organ_system(names, "event_name", "rule_organ").select(
         "event_name",
         "event_rows",
         "rule_organ",
         F.concat(F.lit(" "), F.lower("event_name"), F.lit(" ")).alias("_chars"),
     )
+    # Training and scoring read the names several times, the event rows only once.
+    names = stage_table(names)
     train = names.filter(F.col("rule_organ").isNotNull())
     model = organ_pipeline().fit(train)
     labels = model.stages[0].labelsArray[0]

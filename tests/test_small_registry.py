@@ -99,6 +99,14 @@ def test_organ_systems(spark, root):
     assert learned == {name: (organ, "rule") for name, organ in organs.items()}
 
 
+def test_organ_classifier_reads_the_event_rows_once(spark, scratch):
+    events = [("nausea", 1), ("NAUSEA ", 2), ("headache", 3), (None, 4)]
+    spark.createDataFrame(events, "adverse_event_name string, _ord long").write.parquet(f"{scratch}/adverse_events.parquet")
+    learned = models.event_organ_classifier(spark, scratch)
+    assert {r.event_name: r.event_rows for r in learned.collect()} == {"Nausea": 2, "Headache": 1}
+    assert not [file for file in learned.inputFiles() if "adverse_events" in file]
+
+
 def test_drug_rollup(spark, root):
     aspirin = drug_table.drug_rollup(spark, root).filter("drug_name = 'Aspirin'").first()
     assert (aspirin.num_trials, aspirin.total_sample_size, aspirin.trial_phases, aspirin.nct_ids) == (2, 150.0, "II; III", "NCT1; NCT2")
