@@ -157,22 +157,14 @@ def serious_pipeline() -> Pipeline:
     )
 
 
-def serious_event_model(spark: SparkSession, root: str) -> DataFrame:
-    """Probability that reviewers confirm an adverse event row as serious.
-
-    Learned from the reviewed rows by cleaned name, grade, frequency and counts;
-    every row is scored. Rows whose ``_ord`` is a multiple of five are held out
-    of training; ``held_out`` marks them."""
-    events = read_table(spark, root, "adverse_events")
-    rows = ae.event_rows(events)
+def serious_features(events: DataFrame, *columns: str) -> DataFrame:
+    """What the seriousness model reads of each event row, beside ``columns``."""
     affected = lenient_number("num_affected", events.schema["num_affected"].dataType.simpleString())
     at_risk = lenient_number("num_at_risk", events.schema["num_at_risk"].dataType.simpleString())
     name = F.coalesce("ae_name_clean", F.lit("missing"))
     grade = F.coalesce(F.col("severity_grade").cast("string"), F.lit("missing"))
-    data = rows.select(
-        "_ord",
-        "study_id",
-        "is_serious",
+    return ae.event_rows(events).select(
+        *columns,
         name.alias("f_name"),
         grade.alias("f_grade"),
         F.concat_ws(" ", name, grade).alias("f_both"),
@@ -181,10 +173,21 @@ def serious_event_model(spark: SparkSession, root: str) -> DataFrame:
         F.log1p(F.greatest(F.coalesce(affected, F.lit(0.0)), F.lit(0.0))).alias("f_log_affected"),
         F.log1p(F.greatest(F.coalesce(at_risk, F.lit(0.0)), F.lit(0.0))).alias("f_log_at_risk"),
     )
+
+
+def serious_event_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that reviewers confirm an adverse event row as serious.
+
+    Learned from the reviewed rows by cleaned name, grade, frequency and counts;
+    every row is scored. Rows whose ``_ord`` is a multiple of five are held out
+    of training; ``held_out`` marks them."""
+    events = read_table(spark, root, "adverse_events")
     reviews = read_table(spark, root, "event_reviews").select(F.col("event_ord").alias("_ord"), F.col("confirmed_serious").cast("double").alias("label"))
-    reviewed = data.join(reviews.filter("label is not null"), "_ord")
-    model = serious_pipeline().fit(reviewed.filter(~_holdout()))
-    return model.transform(data).select(
+    # Events meet their reviews as reported, since features are wider. Training reads the
+    # result several times, so it is written once.
+    reviewed = events.join(reviews.filter("label is not null"), "_ord").filter(~_holdout())
+    model = serious_pipeline().fit(stage_table(serious_features(reviewed, "label")))
+    return model.transform(serious_features(events, "_ord", "study_id", "is_serious")).select(
         "_ord",
         "study_id",
         "is_serious",

@@ -107,6 +107,23 @@ def test_organ_classifier_reads_the_event_rows_once(spark, scratch):
     assert not [file for file in learned.inputFiles() if "adverse_events" in file]
 
 
+def test_serious_model_trains_on_rows_written_once(spark, scratch, monkeypatch):
+    write_tables(spark, scratch)
+    reviews = [(1, True), (2, False), (3, None)]
+    spark.createDataFrame(reviews, "event_ord long, confirmed_serious boolean").write.parquet(f"{scratch}/event_reviews.parquet")
+    pipeline, seen = models.serious_pipeline(), []
+
+    class Watched:
+        def fit(self, rows):
+            seen.append(rows)
+            return pipeline.fit(rows)
+
+    monkeypatch.setattr(models, "serious_pipeline", Watched)
+    assert models.serious_event_model(spark, scratch).count() == 3
+    assert [rows.count() for rows in seen] == [2]
+    assert not [file for file in seen[0].inputFiles() if "adverse_events" in file]
+
+
 def test_drug_rollup(spark, root):
     aspirin = drug_table.drug_rollup(spark, root).filter("drug_name = 'Aspirin'").first()
     assert (aspirin.num_trials, aspirin.total_sample_size, aspirin.trial_phases, aspirin.nct_ids) == (2, 150.0, "II; III", "NCT1; NCT2")
