@@ -99,6 +99,9 @@ def _source_pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
 
     The sum over all kept terms starts as if the two sources shared none. Terms that
     both use then replace what each of them alone has added.
+
+    Cells grow with the texts, sources do not. So cells meet the table of sources, one
+    side at a time, and are never the smaller side of a join.
     """
     a, b = groups.alias("a"), groups.alias("b")
     share = lambda count, side: _share(count, F.col(f"{side}.total"), F.col("a.kept"))
@@ -112,13 +115,15 @@ def _source_pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
     alone = entry.groupBy("lang", "own.source", "own.n").agg(F.count(F.lit(1)).alias("terms")).alias("c")
     single = []
     for own, other in (("a", "b"), ("b", "a")):
-        cell = pairs.join(alone, (F.col("c.lang") == F.col(f"{own}.lang")) & (F.col("c.source") == F.col(f"{own}.source")))
+        cell = alone.join(groups.alias(own), (F.col("c.lang") == F.col(f"{own}.lang")) & (F.col("c.source") == F.col(f"{own}.source")))
+        cell = cell.join(groups.alias(other), (F.col("a.lang") == F.col("b.lang")) & (F.col("a.source") < F.col("b.source")))
         single.append(cell.select(*name, (F.col("c.terms") * _difference(share(F.col("c.n"), own), share(zero, other))).alias("value")))
 
     left = kept.select("lang", "sources", F.explode("sources").alias("x"))
     both = left.select("lang", "x", F.explode(F.filter("sources", lambda y: y["source"] > F.col("x.source"))).alias("y"))
     cells = both.groupBy("lang", F.col("x.source").alias("x"), F.col("y.source").alias("y"), F.col("x.n").alias("xn"), F.col("y.n").alias("yn")).agg(F.count(F.lit(1)).alias("terms")).alias("c")
-    met = pairs.join(cells, (F.col("c.lang") == F.col("a.lang")) & (F.col("c.x") == F.col("a.source")) & (F.col("c.y") == F.col("b.source")))
+    met = cells.join(a, (F.col("c.lang") == F.col("a.lang")) & (F.col("c.x") == F.col("a.source")))
+    met = met.join(b, (F.col("c.lang") == F.col("b.lang")) & (F.col("c.y") == F.col("b.source")))
     p, q, p0, q0 = share(F.col("c.xn"), "a"), share(F.col("c.yn"), "b"), share(zero, "a"), share(zero, "b")
     change = _difference(p, q) - _difference(p, q0) - _difference(p0, q) + _difference(p0, q0)
     parts = [base, *single, met.select(*name, (F.col("c.terms") * change).alias("value"))]

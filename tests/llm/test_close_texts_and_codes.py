@@ -143,3 +143,16 @@ def test_source_divergence_of_odd_rows(corpus, no_documents):
     assert source_divergence.source_divergence(no_documents).count() == 0
     found = {(*row,) for row in source_divergence.source_divergence(corpus, least_documents=1, top=3).collect()}
     assert found == set(plain_divergence([(row.lang, row.source, row.text) for row in corpus.collect()], 1, 3))
+
+
+def test_counts_of_terms_are_not_broadcast(spark, prose):
+    rows = [("en", f"s{k % 3}", prose(k % 2, 3000)) for k in range(24)]
+    found = source_divergence.source_divergence(spark.createDataFrame(rows, "lang string, source string, text string"))
+    plan = found.filter("part = 'pair'")._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [re.search(r"\w", line).start() if re.search(r"\w", line) else 0 for line in plan]
+    sent = [k for k, line in enumerate(plan) if "BroadcastExchange" in line]
+    assert sent
+    for k in sent:
+        end = next((j for j in range(k + 1, len(plan)) if depth[j] <= depth[k]), len(plan))
+        # Terms and their counts come out of a Generate; the table of sources has none.
+        assert not [line for line in plan[k:end] if "Generate" in line]
