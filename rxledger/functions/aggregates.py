@@ -28,6 +28,15 @@ def first_non_null(value: Column | str, order: Column | str = "_ord") -> Column:
     return F.min_by(v, F.when(v.isNotNull(), _col(order)))
 
 
+def most_frequent(values: Column | str) -> Column:
+    """Most frequent element of a short array, ties to the one that comes first; null
+    when the array is empty."""
+    v = _col(values)
+    # The fewer elements are left without it, the more frequent it is.
+    ranked = F.transform(F.array_distinct(v), lambda x: F.struct(F.size(F.array_remove(v, x)), F.array_position(v, x), x.alias("value")))
+    return F.array_min(ranked)["value"]
+
+
 def first_distinct_texts(df: DataFrame, key: str, fields: Sequence[tuple[str, str, int, str]], order: str = "_ord") -> DataFrame:
     """Like ``first_distinct`` with ``empty=None``, for many long texts per row.
 

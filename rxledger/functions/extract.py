@@ -103,6 +103,13 @@ def with_organ_system(df: DataFrame, name_col: str, out_col: str = "organ_system
     )
 
 
+def organs_of_list(names: Column | str, sep: str = ";") -> Column:
+    """Organ systems of the names in a ``sep``-joined list, in their order, without those
+    that no rule classes."""
+    organs = F.transform(F.split(_col(names), re.escape(sep)), lambda name: organ_of_text(organ_text(name)))
+    return F.filter(organs, lambda organ: organ.isNotNull())
+
+
 def primary_organ_by_group(names: DataFrame, key: str, names_col: str, sep: str = ";",
                            rules=vocab.ORGAN_SYSTEM_KEYWORDS) -> DataFrame:
     """Most frequent organ system among the names of each row's ``sep``-joined

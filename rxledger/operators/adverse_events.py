@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rxledger import vocab
 from rxledger.functions import clean, extract
+from rxledger.functions.aggregates import most_frequent
 from rxledger.functions.text import lenient_number
 from rxledger.session import stage_table
 from rxledger.sources.tables import is_absent
@@ -60,19 +61,42 @@ def study_event_names(rows: DataFrame, cap: int = vocab.STUDY_EVENT_NAME_CAP) ->
     return _names(event_cells(rows), cap)
 
 
-def _names(cells: DataFrame, cap: int = vocab.STUDY_EVENT_NAME_CAP) -> DataFrame:
+def _listed(cells: DataFrame, cap: int, about: DataFrame | None = None) -> DataFrame:
+    """Per study: its first ``cap`` distinct names in row order as ``_l`` and the number of
+    all its names. ``about`` may hold more columns for each name, which then stand beside it."""
     firsts = cells.groupBy("study_id", "ae_name_clean").agg(F.min("_o").alias("_o"))
+    more = []
+    if about is not None:
+        firsts = firsts.join(about, "ae_name_clean", "left")
+        more = [c for c in about.columns if c != "ae_name_clean"]
     w = Window.partitionBy("study_id").orderBy(F.col("ae_name_clean").isNull(), F.col("_o"))
-    item = F.when(F.col("ae_name_clean").isNotNull() & (F.col("_r") <= cap), F.struct("_o", F.col("ae_name_clean").alias("v")))
+    item = F.when(F.col("ae_name_clean").isNotNull() & (F.col("_r") <= cap), F.struct("_o", F.col("ae_name_clean").alias("v"), *more))
     # Items beyond the cap are null, and collect_list leaves nulls out.
     return (
         firsts.withColumn("_r", F.row_number().over(w))
         .groupBy("study_id")
         .agg(F.array_sort(F.collect_list(item)).alias("_l"), F.count("ae_name_clean").alias("ae_count"))
-        .select("study_id", F.array_join(F.transform("_l", lambda e: e["v"]), "; ").alias("adverse_event_names"), "ae_count")
     )
 
 
+def _joined_names() -> Column:
+    return F.array_join(F.transform("_l", lambda e: e["v"]), "; ").alias("adverse_event_names")
+
+
+def _names(cells: DataFrame, cap: int = vocab.STUDY_EVENT_NAME_CAP) -> DataFrame:
+    return _listed(cells, cap).select("study_id", _joined_names(), "ae_count")
+
+
+def _names_with_organ(cells: DataFrame, cap: int = vocab.STUDY_EVENT_NAME_CAP) -> DataFrame:
+    """Like ``_names``, with the most frequent organ system among the listed names. The
+    keyword rules run once per distinct name of the whole table, not per study."""
+    organs = stage_table(
+        cells.select("ae_name_clean").filter(F.col("ae_name_clean").isNotNull()).distinct().withColumn("_organs", extract.organs_of_list("ae_name_clean"))
+    )
+    listed = _listed(cells, cap, organs).withColumn("_organs", F.flatten(F.transform("_l", lambda e: e["_organs"])))
+    return listed.select("study_id", _joined_names(), "ae_count", most_frequent("_organs").alias("primary_toxic_organ_system"))
+
+
 def study_grade_stats(rows: DataFrame) -> DataFrame:
     """Per study: JSON histogram of rows per truncated grade, serious row count
     and the high-grade flag."""
@@ -121,8 +145,15 @@ def staged_event_rows(events: DataFrame) -> DataFrame:
     """Row-level event facts, computed once and written as a stage table in the
     shared checkpoint folder. The per-study summaries read the event rows
     several times (names, grades, top frequencies); reading the stage table
-    avoids cleaning every row again for each of them and cuts the lineage."""
-    return stage_table(event_rows(events).select(*EVENT_FACTS))
+    avoids working out every row again for each of them and cuts the lineage.
+
+    Most rows repeat a term of one vocabulary, so the rows are written with the
+    reported name, and each distinct name is cleaned once."""
+    own = [c for c in EVENT_FACTS if c != "ae_name_clean"]
+    rows = stage_table(event_rows(events).select("adverse_event_name", *own))
+    reported = rows.select("adverse_event_name").distinct()
+    names = stage_table(reported.withColumn("ae_name_clean", clean.clean_event_name("adverse_event_name")))
+    return rows.join(names, "adverse_event_name", "left").select(*EVENT_FACTS)
 
 
 def study_event_profile(events: DataFrame, with_organ: bool = False, rows: DataFrame | None = None) -> DataFrame:
@@ -131,12 +162,12 @@ def study_event_profile(events: DataFrame, with_organ: bool = False, rows: DataF
     primary organ system voted from the listed names. ``rows`` may hold the
     event facts already computed (see ``staged_event_rows``).
 
-    Names, grades and the organ vote are derived from the same cells, so events travel
-    only as combined counts.
+    Names, grades and the organ vote are derived from the same cells, which are written
+    once, so events travel only as combined counts.
     """
     rows = event_rows(events) if rows is None else rows
-    cells = event_cells(rows)
-    stats, names = _grade_stats(cells), _names(cells)
+    cells = stage_table(event_cells(rows))
+    stats, names = _grade_stats(cells), _names_with_organ(cells) if with_organ else _names(cells)
     out = stats.join(names, "study_id", "left").join(study_top_events(rows), "study_id", "left")
     cols = [
         "study_id",
@@ -148,7 +179,5 @@ def study_event_profile(events: DataFrame, with_organ: bool = False, rows: DataF
         "has_high_grade",
     ]
     if with_organ:
-        organs = extract.primary_organ_by_group(names, "study_id", "adverse_event_names")
-        out = out.join(organs, "study_id", "left")
         cols.append("primary_toxic_organ_system")
     return out.select(*cols)

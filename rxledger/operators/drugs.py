@@ -127,17 +127,21 @@ def dose_range(amount: F.Column) -> list[F.Column]:
 
 
 def drug_scalars(trials: DataFrame) -> DataFrame:
-    """Per drug: first values, any-flags, trial count, enrollment, dose range and modal organ."""
-    return trials.groupBy("drug_name").agg(
+    """Per drug: first values, any-flags, trial count, enrollment, dose range and modal organ.
+
+    Trials are counted apart from the rest: a distinct count in the same aggregation would
+    send the long texts once per drug and study, not once per drug."""
+    counts = trials.groupBy("drug_name").agg(F.count_distinct("study_id").alias("num_trials"))
+    scalars = trials.groupBy("drug_name").agg(
         *[first_non_null(c).alias(c) for c in FIRST_VALUE_COLUMNS],
         *[F.bool_or(c).alias(c) for c in ("fda_approved", "ema_approved", "pmda_approved")],
         F.bool_or("is_combination").alias("is_used_in_combination"),
         F.bool_or("high_grade_toxicity_present").alias("high_grade_toxicity_present"),
-        F.count_distinct("study_id").alias("num_trials"),
         F.coalesce(F.sum("sample_size"), F.lit(0.0)).alias("total_sample_size"),
         dose_range(F.col("dose_amount")).alias("dose_range"),
         F.mode("primary_toxic_organ_system", deterministic=True).alias("primary_toxic_organ_system"),
     )
+    return scalars.join(counts, "drug_name", "left")
 
 
 def drug_lists(trials: DataFrame, caps=vocab.DRUG_LIST_CAPS) -> DataFrame:

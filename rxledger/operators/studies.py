@@ -108,8 +108,8 @@ def study_arm_counts(disposition: DataFrame) -> DataFrame:
     )
 
 
-def parse_dose_text(df: DataFrame, text_col: str) -> DataFrame:
-    """Add dose amount, unit, route, schedule and a readable summary parsed from ``text_col``."""
+def parse_dose_facts(df: DataFrame, text_col: str) -> DataFrame:
+    """Add dose amount, unit, route and schedule parsed from ``text_col``."""
     text = extract.dose_text(text_col)
     parsed = df.withColumn("_dose_text", text).select(
         "*",
@@ -118,18 +118,31 @@ def parse_dose_text(df: DataFrame, text_col: str) -> DataFrame:
         extract.extract_route(F.col("_dose_text")).alias("route"),
         extract.extract_frequency(F.col("_dose_text")).alias("frequency"),
     )
-    return parsed.drop("_dose_text").withColumn(
+    return parsed.drop("_dose_text")
+
+
+def add_dose_summary(df: DataFrame) -> DataFrame:
+    return df.withColumn(
         "dose_summary",
         extract.dose_summary(F.col("dose_amount"), F.col("dose_unit"), F.col("route"), F.col("frequency")),
     )
 
 
+def parse_dose_text(df: DataFrame, text_col: str) -> DataFrame:
+    """Add dose amount, unit, route, schedule and a readable summary parsed from ``text_col``."""
+    return add_dose_summary(parse_dose_facts(df, text_col))
+
+
 def study_dosage(disposition: DataFrame) -> DataFrame:
     """Per study: joined drug intervention text, its parsed dose facts, the
     number of distinct drug arms and the combination flag."""
-    texts = study_interventions(disposition)
+    # The texts are parsed before the join and summed up after it. Both in one step make
+    # generated code that is too long for the JVM to compile.
+    texts = parse_dose_facts(study_interventions(disposition), "intervention_descriptions")
     arms = study_arm_counts(disposition)
-    return parse_dose_text(texts.join(arms, "study_id", "full"), "intervention_descriptions")
+    joined = texts.join(arms, "study_id", "full")
+    facts = ("dose_amount", "dose_unit", "route", "frequency")
+    return add_dose_summary(joined.select("study_id", "intervention_descriptions", "num_drug_arms", "is_combination", *facts))
 
 
 def publication_rows(relations: DataFrame, whole_table: DataFrame | None = None) -> DataFrame:

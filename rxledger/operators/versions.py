@@ -109,6 +109,7 @@ def update_state(
     key: Sequence[str],
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
     buckets: int = STATE_BUCKETS,
+    stored: bool = False,
 ) -> str | None:
     """Merge ``updates`` into the state table at ``table``.
 
@@ -118,8 +119,12 @@ def update_state(
     a new immutable version folder (``v=N/state_bucket=K``); readers take, per bucket,
     the newest complete version that holds it. Returns the version written, or None
     when there was nothing to merge.
+
+    The updates are read twice. They are kept in memory or on disk for that, unless
+    they are ``stored`` as a table already.
     """
-    updates = updates.persist()
+    if not stored:
+        updates = updates.persist()
     try:
         # One entry per touched bucket: at most ``buckets`` values.
         touched = sorted(r[0] for r in updates.select(_bucket_of(key, buckets)).distinct().collect())
@@ -130,7 +135,8 @@ def update_state(
         before = spark.read.parquet(*prior) if prior else None
         return _write_version(spark, merge(before, updates), table, key, buckets)
     finally:
-        updates.unpersist()
+        if not stored:
+            updates.unpersist()
 
 
 def upsert_state(

@@ -58,7 +58,7 @@ def refresh(spark: SparkSession, tables: dict[str, DataFrame], new_rows: dict[st
     touched = dict(new_rows)
     if "relations" in new_rows and first_publications(tables["relations"], new_rows["relations"]):
         touched["relations"] = tables["relations"]
-    studies = affected_studies(touched)
+    studies = stage_table(affected_studies(touched))
     scoped = {n: tables[n].join(studies, "study_id", "left_semi") for n in REGISTRY_TABLES}
     # New drug rows without a study id still change their drug's roll-up.
     if "drugs" in new_rows:
@@ -72,7 +72,7 @@ def refresh(spark: SparkSession, tables: dict[str, DataFrame], new_rows: dict[st
     def replace_drugs(before: DataFrame | None, rows: DataFrame) -> DataFrame:
         return rows if before is None else before.join(rows, "drug_name", "left_anti").unionByName(rows.select(*before.columns))
 
-    written = ver.update_state(spark, fresh_trials, f"{state}/drug_trials", DRUG, replace_trials)
+    written = ver.update_state(spark, fresh_trials, f"{state}/drug_trials", DRUG, replace_trials, stored=True)
     if written is None:
         return
     # The new version holds all rows of every bucket with a changed drug.

@@ -6,10 +6,13 @@ import json
 
 from pyspark.sql import functions as F
 
+from rxledger import vocab
 from rxledger.functions import clean, extract
 from rxledger.operators import adverse_events as ae
 from rxledger.operators import drugs as dr
 from rxledger.operators import studies as st
+from rxledger.session import stage_table
+from tests.helpers import rows_of
 
 
 def _one_col(spark, values, fn, dtype="string"):
@@ -185,3 +188,27 @@ def test_dose_range(spark):
     )
     got = dict(df.groupBy("drug_name").agg(dr.dose_range(F.col("dose_amount"))).collect())
     assert got == {"a": "5.0 - 200.0", "b": "5.0", "c": None, "d": "0.0 - 5.0", "e": "0.2", "f": None}
+
+
+def test_each_event_name_is_cleaned_and_classed_once(spark, monkeypatch):
+    # Made-up events: 600 rows with six spellings, one of them a list of two names.
+    spellings = [" nausea", "NAUSEA", "rash; vomiting", "headache", "nan", None]
+    rows = [(f"S{i % 7}", spellings[(i * i + i // 7) % 6], "2", "1", "10", "yes", i) for i in range(600)]
+    events = spark.createDataFrame(rows, "study_id string, adverse_event_name string, severity string, num_affected string, num_at_risk string, serious string, _ord long")
+    staged = []
+
+    def watched(df):
+        table = stage_table(df)
+        staged.append((df._jdf.queryExecution().optimizedPlan().toString(), table.count()))
+        return table
+
+    monkeypatch.setattr(ae, "stage_table", watched)
+    profile = ae.study_event_profile(events, with_organ=True, rows=ae.staged_event_rows(events))
+    organ = vocab.ORGAN_SYSTEM_KEYWORDS[0][0]
+    for rule in ("initcap", organ):
+        assert [n for plan, n in staged if rule in plan] and all(n <= len(spellings) for plan, n in staged if rule in plan)
+        assert rule not in profile._jdf.queryExecution().optimizedPlan().toString()
+
+    names = ae.study_event_names(ae.event_rows(events))
+    voted = names.join(extract.primary_organ_by_group(names, "study_id", "adverse_event_names"), "study_id", "left")
+    assert rows_of(profile, *voted.columns) == rows_of(voted)
