@@ -136,8 +136,8 @@ def parse_dose_text(df: DataFrame, text_col: str) -> DataFrame:
 def study_dosage(disposition: DataFrame) -> DataFrame:
     """Per study: joined drug intervention text, its parsed dose facts, the
     number of distinct drug arms and the combination flag."""
-    # The texts are parsed before the join and summed up after it. Both in one step make
-    # generated code that is too long for the JVM to compile.
+    # The texts are parsed before the join and summed up after it, which keeps the
+    # generated code of each step shorter.
     texts = parse_dose_facts(study_interventions(disposition), "intervention_descriptions")
     arms = study_arm_counts(disposition)
     joined = texts.join(arms, "study_id", "full")
