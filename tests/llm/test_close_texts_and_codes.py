@@ -154,5 +154,30 @@ def test_counts_of_terms_are_not_broadcast(spark, prose):
     assert sent
     for k in sent:
         end = next((j for j in range(k + 1, len(plan)) if depth[j] <= depth[k]), len(plan))
-        # Terms and their counts come out of a Generate; the table of sources has none.
-        assert not [line for line in plan[k:end] if "Generate" in line]
+        # Terms and their counts come out of a Generate or MapInArrow; the table of sources has neither.
+        assert not [line for line in plan[k:end] if "Generate" in line or "MapInArrow" in line]
+
+
+def test_rare_terms_are_not_shuffled_one_by_one(spark, prose, monkeypatch):
+    rows = [("en", f"s{k % 3}", f"common {prose(k, 500)}") for k in range(40)]
+    distinct = len({word for *_, text in rows for word in text.split()})
+    stage, sent = source_divergence.stage_table, []
+
+    def shuffled(plan):
+        own = [plan.metrics().apply("shuffleRecordsWritten").value()] if plan.nodeName() == "Exchange" else []
+        return own + [n for k in range(plan.children().size()) for n in shuffled(plan.children().apply(k))]
+
+    def watched(df):
+        df.collect()
+        sent.extend(shuffled(df._jdf.queryExecution().executedPlan()))
+        return stage(df)
+
+    monkeypatch.setattr(source_divergence, "stage_table", watched)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        docs = spark.createDataFrame(rows, "lang string, source string, text string").coalesce(2)
+        found = source_divergence.source_divergence(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sorted((*row,) for row in found) == plain_divergence(rows, 10, 10)
+    assert 0 < max(sent) < distinct / 4
